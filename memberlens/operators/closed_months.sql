@@ -1,0 +1,3 @@
+-- Spine rows of months that ended before the report date.
+WITH location_map AS (SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong')), spine AS (SELECT DISTINCT lm.active_location_key AS location_key, last_day(r.record_date) AS month_end FROM revenue r JOIN location_map lm ON r.location_key = lm.location_key WHERE r.record_date IS NOT NULL)
+SELECT location_key, month_end FROM spine WHERE month_end < {as_of}

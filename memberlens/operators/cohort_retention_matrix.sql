@@ -1,0 +1,23 @@
+-- Cohort retention in long form, one row per park, join month and milestone.
+WITH location_map AS (SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong')), scoped AS (SELECT f.* REPLACE (lm.active_location_key AS location_key) FROM memberships f JOIN location_map lm ON f.location_key = lm.location_key), coh AS (SELECT location_key, last_day(join_date) AS month_end,
+         COUNT(DISTINCT ticket_key) AS retention_cohort_size,
+         COUNT(DISTINCT CASE WHEN termination_date IS NOT NULL AND cancel_days <= 33 THEN ticket_key END) AS churn_first_month,
+         COUNT(DISTINCT CASE WHEN termination_date IS NULL OR cancel_days > 33 THEN ticket_key END) AS m1,
+         COUNT(DISTINCT CASE WHEN termination_date IS NULL OR cancel_days > 66 THEN ticket_key END) AS m2,
+         COUNT(DISTINCT CASE WHEN termination_date IS NULL OR cancel_days > 99 THEN ticket_key END) AS m3,
+         COUNT(DISTINCT CASE WHEN termination_date IS NULL OR cancel_days > 132 THEN ticket_key END) AS m4,
+         COUNT(DISTINCT CASE WHEN termination_date IS NULL OR cancel_days > 165 THEN ticket_key END) AS m5,
+         COUNT(DISTINCT CASE WHEN termination_date IS NULL OR cancel_days > 198 THEN ticket_key END) AS m6,
+         COUNT(DISTINCT CASE WHEN termination_date IS NULL OR cancel_days > 297 THEN ticket_key END) AS m9,
+         COUNT(DISTINCT CASE WHEN termination_date IS NULL OR cancel_days > 396 THEN ticket_key END) AS m12
+  FROM scoped WHERE join_date IS NOT NULL AND (cancel_reason IS NULL OR cancel_reason <> 'Upgraded') GROUP BY 1, 2),
+ms AS (SELECT * FROM (VALUES (1), (2), (3), (4), (5), (6), (9), (12)) t(milestone)),
+long AS (SELECT c.location_key, c.month_end, ms.milestone, c.retention_cohort_size AS cohort_size,
+                CASE ms.milestone WHEN 1 THEN m1 WHEN 2 THEN m2 WHEN 3 THEN m3 WHEN 4 THEN m4 WHEN 5 THEN m5
+                     WHEN 6 THEN m6 WHEN 9 THEN m9 ELSE m12 END AS v,
+                {as_of} >= c.month_end + ms.milestone * 33 AS is_open
+         FROM coh c CROSS JOIN ms)
+SELECT location_key, month_end, CAST(milestone AS INTEGER) AS milestone, CAST(cohort_size AS BIGINT) AS cohort_size,
+       CAST(CASE WHEN is_open THEN v END AS BIGINT) AS retained, is_open,
+       CASE WHEN is_open AND cohort_size <> 0 THEN CAST(v AS DOUBLE) / cohort_size END AS retained_share
+FROM long

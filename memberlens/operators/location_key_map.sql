@@ -1,0 +1,2 @@
+-- In-scope location versions and their park's current key.
+SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong')

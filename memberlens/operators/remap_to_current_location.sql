@@ -1,0 +1,6 @@
+-- Membership rows re-keyed to the park's current location key; unmapped rows dropped.
+WITH location_map AS (SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong'))
+SELECT f.ticket_key, lm.active_location_key AS location_key, f.product_key, f.booking_key, f.customer_key,
+       f.purchasing_customer_key, f.join_date, f.upgrade_date, f.termination_date, f.channel, f.cancel_reason,
+       f.cancel_days, f.status_last, f.checkin_count, f.recurring_avg_dues, f.loaded_at
+FROM memberships f JOIN location_map lm ON f.location_key = lm.location_key
