@@ -222,3 +222,25 @@ def calendar_month_points(scoped_memberships: DataFrame, as_of=None) -> DataFram
         firsts.select("location_key", F.explode(F.sequence(F.col("first_idx"), F.col("last_idx"))).alias("idx"))
         .select("location_key", month_end_of_index("idx").alias("month_end"))
     )
+
+
+def month_end_measures(scoped_memberships: DataFrame, month_points: DataFrame, churn_components: DataFrame,
+                       config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Active members, tenure bands and trailing churn tenure on each point, from one sweep.
+
+    Active members and bands are NULL where no ticket is active; the trailing
+    measures are NULL where the trailing window holds no churn row.
+    """
+    coverage = coverage_by_month(scoped_memberships, month_points, config, bands=True, trailing_churn=True)
+    trailing = trailing_churn_from(coverage, churn_components, month_points, config).drop(
+        "dur_churn_l12m_wtavg_member_count").withColumn("pooled", F.lit(True))
+    names = [f"active_age_{n}" for n in config.tenure_band_names]
+    bands = [b for b, _, _ in _band_bounds(config)]
+    active = F.col("active") > 0
+    return coverage.join(trailing, KEY, "left").select(
+        *KEY,
+        F.when(active, F.col("active")).alias("members_active"),
+        *[F.when(active, F.coalesce(F.col(f"band_{b}"), F.lit(0))).alias(nm) for b, nm in zip(bands, names)],
+        "dur_churn_l12m_avg_months", "dur_churn_l12m_wtavg_days_sum",
+        F.when(F.col("pooled"), F.col("trailing_churned")).alias("dur_churn_l12m_wtavg_member_count"),
+    )

@@ -89,28 +89,48 @@ def revenue_booking_months(revenue: DataFrame, payment_labels: DataFrame | None
     )
 
 
-def potentials_from_booking_months(scoped_booking_months: DataFrame, bookings: DataFrame,
-                                   config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Potentials per (park, month) split by the booking's channel; see `potentials_by_channel`."""
+def booking_channel_classes(bookings: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per booking key: how many booking rows it has, and how many are online or in-park."""
     channel = F.col("booking_channel")
     online = in_exact(channel, config.online_channels)
-    p = F.col("potentials")
-    return (
-        scoped_booking_months.select("location_key", "month_end", "booking_key", "potentials")
-        .join(bookings.select("booking_key", "booking_channel"), "booking_key", "left")
-        .groupBy(*KEY)
-        .agg(
-            F.sum(p).cast("long").alias("potentials_total"),
-            F.sum(F.when(~online, p).otherwise(F.lit(0))).cast("long").alias("potentials_inpark"),
-            F.sum(F.when(online, p).otherwise(F.lit(0))).cast("long").alias("potentials_online"),
-        )
+    return bookings.groupBy("booking_key").agg(
+        F.count(F.lit(1)).alias("n_bookings"),
+        F.count_if(online).alias("n_online"),
+        F.count_if(~online).alias("n_inpark"),
     )
 
 
-def dues_from_booking_months(scoped_booking_months: DataFrame) -> DataFrame:
-    """All dues components per (park, month), with line counts to tell absent from zero."""
-    b = scoped_booking_months
-    return b.groupBy(*KEY).agg(
+def potentials_from_booking_months(scoped_booking_months: DataFrame, bookings: DataFrame,
+                                   config: ReportConfig = DEFAULT_CONFIG,
+                                   with_dues: bool = False) -> DataFrame:
+    """Potentials per (park, month) split by the booking's channel; see `potentials_by_channel`.
+
+    A revenue group matched to k booking rows counts k times, an unmatched one
+    once with an unknown channel, exactly as a row-by-row left join would.
+    With `with_dues` the dues components of `dues_from_booking_months` are added
+    from the same aggregation: they do not depend on the booking lookup.
+    """
+    classes = booking_channel_classes(bookings, config)
+    p = F.col("potentials")
+    copies = F.coalesce(F.col("n_bookings"), F.lit(1))
+    n_online = F.coalesce(F.col("n_online"), F.lit(0))
+    n_inpark = F.coalesce(F.col("n_inpark"), F.lit(0))
+    def split(n):
+        # Matches of another class add a 0 term, so the term is NULL only when every match is of this class.
+        return F.when(n == copies, p * n).otherwise(F.coalesce(p * n, F.lit(0)))
+
+    aggs = [
+        F.sum(p * copies).cast("long").alias("potentials_total"),
+        F.sum(split(n_inpark)).cast("long").alias("potentials_inpark"),
+        F.sum(split(n_online)).cast("long").alias("potentials_online"),
+    ]
+    if with_dues:
+        aggs += _dues_aggregates()
+    return scoped_booking_months.join(classes, "booking_key", "left").groupBy(*KEY).agg(*aggs)
+
+
+def _dues_aggregates() -> list:
+    return [
         F.sum("total_amount").cast(_AMOUNT).alias("total_revenue"),
         F.sum("recurring_amount").cast(_AMOUNT).alias("recurring_amount"),
         F.sum("recurring_lines").alias("recurring_lines"),
@@ -118,7 +138,12 @@ def dues_from_booking_months(scoped_booking_months: DataFrame) -> DataFrame:
         F.sum("new_lines").alias("new_lines"),
         F.sum("unlabelled_amount").cast(_AMOUNT).alias("unlabelled_amount"),
         F.sum("unlabelled_lines").alias("unlabelled_lines"),
-    )
+    ]
+
+
+def dues_from_booking_months(scoped_booking_months: DataFrame) -> DataFrame:
+    """All dues components per (park, month), with line counts to tell absent from zero."""
+    return scoped_booking_months.groupBy(*KEY).agg(*_dues_aggregates())
 
 
 class RevenueMeasures:
@@ -138,6 +163,10 @@ class RevenueMeasures:
     def dues(self) -> DataFrame:
         return dues_from_booking_months(self.scoped)
 
+    def potentials_and_dues(self) -> DataFrame:
+        """Potentials and dues components per (park, month) from one aggregation."""
+        return potentials_from_booking_months(self.scoped, self._bookings, self.config, with_dues=True)
+
     def addon_quantity_by_booking(self) -> DataFrame:
         """Grip-sock quantity per booking over all revenue lines, any park or date."""
         return (

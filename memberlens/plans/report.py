@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
-from memberlens.functions import month_index
+from memberlens.functions import month_index, rounded_months
 from memberlens.operators import addons, events, intervals, lifecycle, revenue, surveys
 from memberlens.operators.lifecycle import as_of_column
 from memberlens.operators.locations import location_key_map, remap_to_current_location, revenue_month_labels
@@ -263,44 +263,54 @@ class MembershipReport:
             "members_net_change", (change - F.col("members_net_change")).cast("long").alias("gap"))
 
     # ---- the wide report -------------------------------------------------------------------
-    def monthly_snapshot(self) -> DataFrame:
-        """One row of the 49 measures per park and finished month, newest month first."""
+    def _flow_columns(self) -> DataFrame:
+        """Every flow, churn, tenure and gated cohort measure from the fused aggregate, in one frame."""
         c = self.config
-        today = as_of_column(self.as_of)
-        base = self._potentials.where(F.col("month_end").isNotNull() & (F.col("month_end") < today))
-        points = base.select(*KEY)
-
-        dues = self._dues.select(
-            *KEY,
-            F.when(F.col("recurring_lines") > 0, F.col("recurring_amount")).alias("recurring_dues_collected"),
-            F.when(F.col("new_lines") > 0, F.col("new_amount")).alias("new_dues_collected_with_refunds"))
-
         m = self.flows.measures
-        gated = lifecycle.maturity_gate_from(
-            m.where(F.col("cohort_rows") > 0).select(*KEY, *lifecycle.retention_columns(c)), self.as_of, c)
-        churn_cols = ("churn_voluntary", "churn_involuntary", "churn_total")
-        duration = self.flows.churn_duration()
-        flows = m.select(
-            *KEY,
-            *[F.when(F.col("join_rows") > 0, F.col(x)).alias(x)
-              for x in ("new_members_total", "new_members_inpark", "new_members_online")],
-            F.when(F.col("upgrade_rows") > 0, F.col("upgrades_total")).alias("upgrades_total"),
-            *[F.when(F.col("churn_rows") > 0, F.col(x)).alias(x) for x in churn_cols],
-        )
+        today = as_of_column(self.as_of)
 
-        coverage = intervals.coverage_by_month(self.memberships, points, c, bands=True, trailing_churn=True)
-        active = coverage.where(F.col("active") > 0)
-        tenure = intervals.tenure_buckets_from_coverage(coverage, c)
-        trailing = intervals.trailing_churn_from(coverage, self.flows.churn_components(), points, c)
+        def present(flag: str, col) -> F.Column:
+            return F.when(F.col(flag) > 0, col)
+
+        def gated(n: int, col: str):
+            opened = today >= F.date_add(F.col("month_end"), c.cycle_days * n)
+            return present("cohort_rows", F.when(opened, F.col(col))).alias(col)
+
+        cols = [present("join_rows", F.col(x)).alias(x)
+                for x in ("new_members_total", "new_members_inpark", "new_members_online")]
+        cols.append(present("upgrade_rows", F.col("upgrades_total")).alias("upgrades_total"))
+        cols += [present("churn_rows", F.col(x)).alias(x)
+                 for x in ("churn_voluntary", "churn_involuntary", "churn_total")]
+        cols += [
+            present("churn_rows", rounded_months("churn_days_sum", "churn_days_n", c.days_per_month_numerator,
+                                                 c.days_per_month_denominator)).alias("dur_churn_avg_months"),
+            present("churn_rows", F.when(F.col("churn_days_n") > 0, F.col("churn_days_sum")))
+            .alias("dur_churn_wtavg_days_sum"),
+            present("churn_rows", F.col("churn_total")).alias("dur_churn_wtavg_member_count"),
+            present("cohort_rows", F.col("retention_cohort_size")).alias("retention_cohort_size"),
+            gated(1, "churn_first_month"),
+        ]
+        cols += [gated(n, c.milestone_column(n)) for n in c.milestones]
+        return m.select(*KEY, *cols)
 
+    def monthly_snapshot(self) -> DataFrame:
+        """One row of the 49 measures per park and finished month, newest month first.
+
+        Each family of measures is one frame joined once onto the finished spine
+        months: revenue (potentials and dues), member flows, month-end coverage
+        (active, tenure bands, trailing churn), parent add-ons, reactivations,
+        satisfaction and grip socks. All are aggregated to (park, month) before
+        the joins, so the joins only see report-sized rows.
+        """
+        c = self.config
+        today = as_of_column(self.as_of)
+        base = self.revenue_measures.potentials_and_dues().where(
+            F.col("month_end").isNotNull() & (F.col("month_end") < today))
+        points = base.select(*KEY)
+        coverage = intervals.month_end_measures(self.memberships, points, self.flows.churn_components(), c)
         wide = (
-            base.join(dues, KEY, "left")
-            .join(flows, KEY, "left")
-            .join(duration, KEY, "left")
-            .join(gated, KEY, "left")
-            .join(active.select(*KEY, F.col("active").alias("members_active")), KEY, "left")
-            .join(tenure, KEY, "left")
-            .join(trailing, KEY, "left")
+            base.join(self._flow_columns(), KEY, "left")
+            .join(coverage, KEY, "left")
             .join(self.parent_addons(), KEY, "left")
             .join(self.reactivations(), KEY, "left")
             .join(self.satisfaction_distribution(), KEY, "left")
@@ -310,6 +320,8 @@ class MembershipReport:
         u = F.coalesce("upgrades_total", F.lit(0))
         ch = F.coalesce("churn_total", F.lit(0))
         derived = {
+            "recurring_dues_collected": F.when(F.col("recurring_lines") > 0, F.col("recurring_amount")),
+            "new_dues_collected_with_refunds": F.when(F.col("new_lines") > 0, F.col("new_amount")),
             "new_members_excl_upgrades": n - u,
             "members_net_change": n - u - ch,
             "sock_attach_rate_inpark": F.try_divide(F.col("socks_w_mbr_capped_inpark").cast("double"),
