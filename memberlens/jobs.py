@@ -164,3 +164,104 @@ def member_flow_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def spine_gap_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return report(spark, tables_dir, as_of).spine_gap_report()
+
+
+def snapshot_long_format(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).snapshot_long_format()
+
+
+def snapshot_property_checks(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).snapshot_property_checks()
+
+
+def weighted_duration_rollup(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).weighted_duration_rollup()
+
+
+def region_monthly_rollup(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).region_monthly_rollup()
+
+
+def active_members_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).active_members_forecast()
+
+
+def duplicate_ticket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report(spark, tables_dir).duplicate_ticket_report()
+
+
+def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report(spark, tables_dir).orphan_key_report()
+
+
+def late_row_report(spark: SparkSession, tables_dir: str, grace_days: int = 0) -> DataFrame:
+    return report(spark, tables_dir).late_row_report(grace_days)
+
+
+def input_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report(spark, tables_dir).input_quality_checks()
+
+
+def memberships_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantined membership rows with their reject reason (see `ingest_memberships` to write both)."""
+    return report(spark, tables_dir).memberships_ingest_quarantine()
+
+
+def approx_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report(spark, tables_dir).approx_active_members()
+
+
+def approx_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report(spark, tables_dir).approx_new_members()
+
+
+def approx_trailing_churned_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report(spark, tables_dir).approx_trailing_churned_tickets()
+
+
+def approx_cancel_days_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report(spark, tables_dir).approx_cancel_days_quantiles()
+
+
+def upgrade_chain_tenure(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).upgrade_chain_tenure()
+
+
+# ---- jobs that write tables ---------------------------------------------------------------------
+
+def write_monthly_report(spark: SparkSession, tables_dir: str, output_path: str, as_of=None) -> None:
+    """Compute the monthly report and write it to `output_path`, replacing the previous result.
+
+    Rows are range-partitioned on the sort key, so the files hold the report
+    newest month first.
+    """
+    monthly_snapshot(spark, tables_dir, as_of).write.mode("overwrite").parquet(output_path)
+
+
+def ingest_memberships(spark: SparkSession, tables_dir: str, accepted_path: str, quarantine_path: str) -> None:
+    """Load memberships by their declared schema and write accepted and quarantined rows apart.
+
+    A missing or mistyped column fails the run before anything is written.
+    """
+    from memberlens.operators.quality import quarantine_memberships
+
+    t = Tables(spark, tables_dir)
+    accepted, quarantined = quarantine_memberships(t["memberships"], t["locations"])
+    accepted.write.mode("overwrite").parquet(accepted_path)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+
+
+def refresh_stored_report(spark: SparkSession, tables_dir: str, store_root: str, as_of=None) -> DataFrame:
+    """Merge the current report into the stored report table; returns the stored table after the run."""
+    from memberlens.plans.store import ReportStore, restatement_upsert
+
+    return restatement_upsert(ReportStore(spark, store_root), monthly_snapshot(spark, tables_dir, as_of))
+
+
+def backfill_stored_report(spark: SparkSession, tables_dir: str, store_root: str, from_month, to_month,
+                           as_of=None) -> DataFrame:
+    """Recompute the report for months in [from_month, to_month] and overwrite only those stored months."""
+    from memberlens.plans.store import ReportStore, month_backfill
+
+    return month_backfill(ReportStore(spark, store_root), monthly_snapshot(spark, tables_dir, as_of),
+                          from_month, to_month, as_of)

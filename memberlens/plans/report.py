@@ -330,3 +330,68 @@ class MembershipReport:
         cols = [F.col("month_end"), F.col("location_key").cast("long").alias("location_key")]
         cols += [derived.get(name, F.col(name)).cast("double").alias(name) for name in MEASURES]
         return wide.select(*cols).orderBy(F.col("month_end").desc(), F.col("location_key").asc())
+
+    # ---- reports on the snapshot ------------------------------------------------------------
+    def snapshot_long_format(self) -> DataFrame:
+        from memberlens.plans.derived import snapshot_long_format
+        return snapshot_long_format(self.monthly_snapshot())
+
+    def snapshot_property_checks(self) -> DataFrame:
+        from memberlens.plans.derived import snapshot_property_checks
+        return snapshot_property_checks(self.monthly_snapshot(), self.config)
+
+    def weighted_duration_rollup(self) -> DataFrame:
+        from memberlens.plans.derived import weighted_duration_rollup
+        return weighted_duration_rollup(self.monthly_snapshot(), self.tables["locations"], self.config)
+
+    def region_monthly_rollup(self) -> DataFrame:
+        from memberlens.plans.derived import region_monthly_rollup
+        return region_monthly_rollup(self.monthly_snapshot(), self.tables["locations"])
+
+    def active_members_forecast(self, history_months: int = 12, horizon: int = 3) -> DataFrame:
+        from memberlens.plans.forecast import measure_trend_forecast
+        return measure_trend_forecast(self.monthly_snapshot(), history_months=history_months, horizon=horizon)
+
+    # ---- input quality -----------------------------------------------------------------------
+    def duplicate_ticket_report(self) -> DataFrame:
+        from memberlens.operators.quality import duplicate_ticket_report
+        return duplicate_ticket_report(self.tables["memberships"])
+
+    def orphan_key_report(self) -> DataFrame:
+        from memberlens.operators.quality import orphan_key_report
+        return orphan_key_report(self.tables)
+
+    def late_row_report(self, grace_days: int = 0) -> DataFrame:
+        from memberlens.operators.quality import late_row_report
+        t = self.tables
+        return late_row_report(t["memberships"], t["revenue"], t["membership_events"], grace_days)
+
+    def input_quality_checks(self) -> DataFrame:
+        from memberlens.operators.quality import input_quality_checks
+        return input_quality_checks(self.tables)
+
+    def memberships_ingest_quarantine(self) -> DataFrame:
+        from memberlens.operators.quality import quarantine_memberships
+        return quarantine_memberships(self.tables["memberships"], self.tables["locations"])[1]
+
+    # ---- approximate measures --------------------------------------------------------------
+    def approx_active_members(self) -> DataFrame:
+        from memberlens.operators.approximate import approx_active_members
+        return approx_active_members(self.memberships, self._spine)
+
+    def approx_new_members(self) -> DataFrame:
+        from memberlens.operators.approximate import approx_new_members
+        return approx_new_members(self.memberships, self.config)
+
+    def approx_trailing_churned_tickets(self) -> DataFrame:
+        from memberlens.operators.approximate import approx_trailing_churned_tickets
+        return approx_trailing_churned_tickets(self.memberships, self._spine, self.config)
+
+    def approx_cancel_days_quantiles(self) -> DataFrame:
+        from memberlens.operators.approximate import approx_cancel_days_quantiles
+        return approx_cancel_days_quantiles(self.memberships, self.config)
+
+    # ---- upgrade chains --------------------------------------------------------------------
+    def upgrade_chain_tenure(self) -> DataFrame:
+        from memberlens.operators.chains import upgrade_chain_tenure
+        return upgrade_chain_tenure(self.memberships, self.as_of, self.config)
