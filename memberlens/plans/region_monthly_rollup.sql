@@ -1,0 +1,19 @@
+-- Additive report measures summed over parks per region, district and the whole chain.
+WITH snap AS ({include:monthly_snapshot}),
+parks AS (SELECT active_location_key AS location_key, region_name, district_name FROM locations
+          WHERE location_key = active_location_key),
+rows AS (
+    SELECT 'region' AS level, p.region_name AS group_name, s.* FROM snap s LEFT JOIN parks p ON p.location_key = s.location_key
+    UNION ALL
+    SELECT 'district', p.district_name, s.* FROM snap s LEFT JOIN parks p ON p.location_key = s.location_key
+    UNION ALL
+    SELECT 'chain', 'all', s.* FROM snap s
+)
+SELECT level, group_name, month_end, CAST(COUNT(*) AS BIGINT) AS parks,
+       CAST(SUM(members_active) AS DOUBLE) AS members_active, CAST(SUM(new_members_total) AS DOUBLE) AS new_members_total,
+       CAST(SUM(upgrades_total) AS DOUBLE) AS upgrades_total, CAST(SUM(members_net_change) AS DOUBLE) AS members_net_change,
+       CAST(SUM(churn_total) AS DOUBLE) AS churn_total, CAST(SUM(members_reactivated) AS DOUBLE) AS members_reactivated,
+       CAST(SUM(potentials_total) AS DOUBLE) AS potentials_total,
+       CAST(SUM(recurring_dues_collected) AS DOUBLE) AS recurring_dues_collected,
+       CAST(SUM(new_dues_collected_with_refunds) AS DOUBLE) AS new_dues_collected_with_refunds
+FROM rows GROUP BY 1, 2, 3

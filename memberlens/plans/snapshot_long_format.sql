@@ -1,0 +1,14 @@
+-- The monthly report unpivoted to one row per park, month and measure, NULL cells kept.
+WITH snap AS ({include:monthly_snapshot})
+SELECT month_end, location_key, measure, CAST(value AS DOUBLE) AS value
+FROM snap UNPIVOT INCLUDE NULLS (value FOR measure IN (
+    members_active, potentials_total, potentials_inpark, potentials_online, new_members_total, new_members_inpark,
+    new_members_online, upgrades_total, new_members_excl_upgrades, new_members_parent_addons, parent_addons_under18, members_reactivated,
+    churn_voluntary, churn_involuntary, churn_total, churn_first_month, members_net_change, osat_member_count,
+    osat_5, osat_4, osat_3, osat_2, osat_1, socks_w_mbr_capped,
+    socks_w_mbr_capped_inpark, sock_attach_rate_inpark, recurring_dues_collected, new_dues_collected_with_refunds, dur_churn_avg_months, dur_churn_wtavg_days_sum,
+    dur_churn_wtavg_member_count, dur_churn_l12m_avg_months, dur_churn_l12m_wtavg_days_sum, dur_churn_l12m_wtavg_member_count, retention_cohort_size, retention_retained_m1,
+    retention_retained_m2, retention_retained_m3, retention_retained_m4, retention_retained_m5, retention_retained_m6, retention_retained_m9,
+    retention_retained_m12_plus, active_age_lt1m, active_age_1to3m, active_age_3to6m, active_age_6to9m, active_age_9to12m,
+    active_age_12m_plus
+))

@@ -1,0 +1,23 @@
+-- Report rows breaking a stated identity: 'eq' checks differ, 'le' checks have lhs > rhs.
+WITH snap AS ({include:monthly_snapshot}),
+checks AS (
+    SELECT month_end, location_key, unnest([
+        {check_name: 'churn_split', kind: 'eq', lhs: churn_voluntary + churn_involuntary, rhs: churn_total},
+        {check_name: 'first_month', kind: 'eq', lhs: retention_retained_m1 + churn_first_month, rhs: retention_cohort_size},
+        {check_name: 'retention_monotone_2', kind: 'le', lhs: retention_retained_m2, rhs: retention_retained_m1},
+        {check_name: 'retention_monotone_3', kind: 'le', lhs: retention_retained_m3, rhs: retention_retained_m2},
+        {check_name: 'retention_monotone_4', kind: 'le', lhs: retention_retained_m4, rhs: retention_retained_m3},
+        {check_name: 'retention_monotone_5', kind: 'le', lhs: retention_retained_m5, rhs: retention_retained_m4},
+        {check_name: 'retention_monotone_6', kind: 'le', lhs: retention_retained_m6, rhs: retention_retained_m5},
+        {check_name: 'retention_monotone_9', kind: 'le', lhs: retention_retained_m9, rhs: retention_retained_m6},
+        {check_name: 'retention_monotone_12', kind: 'le', lhs: retention_retained_m12_plus, rhs: retention_retained_m9},
+        {check_name: 'tenure_bands', kind: 'eq', lhs: active_age_lt1m + active_age_1to3m + active_age_3to6m + active_age_6to9m + active_age_9to12m + active_age_12m_plus, rhs: members_active},
+        {check_name: 'channel_split', kind: 'le', lhs: new_members_inpark + new_members_online, rhs: new_members_total},
+        {check_name: 'socks_inpark', kind: 'le', lhs: socks_w_mbr_capped_inpark, rhs: socks_w_mbr_capped},
+        {check_name: 'duration_count', kind: 'eq', lhs: dur_churn_wtavg_member_count, rhs: churn_total}
+    ]) AS c
+    FROM snap
+)
+SELECT month_end, location_key, c.check_name AS check_name, CAST(c.lhs AS DOUBLE) AS lhs, CAST(c.rhs AS DOUBLE) AS rhs
+FROM checks
+WHERE (c.kind = 'eq' AND c.lhs <> c.rhs) OR (c.kind = 'le' AND c.lhs > c.rhs)

@@ -1,0 +1,23 @@
+-- Churned-member tenure per region and district as summed days over summed members.
+WITH snap AS ({include:monthly_snapshot}),
+parks AS (SELECT active_location_key AS location_key, region_name, district_name FROM locations
+          WHERE location_key = active_location_key),
+rows AS (
+    SELECT 'region' AS level, p.region_name AS group_name, s.* FROM snap s LEFT JOIN parks p ON p.location_key = s.location_key
+    UNION ALL
+    SELECT 'district', p.district_name, s.* FROM snap s LEFT JOIN parks p ON p.location_key = s.location_key
+),
+agg AS (
+    SELECT level, group_name, month_end,
+           CAST(SUM(dur_churn_wtavg_days_sum) AS BIGINT) AS days_sum,
+           CAST(SUM(dur_churn_wtavg_member_count) AS BIGINT) AS member_count,
+           CAST(SUM(dur_churn_l12m_wtavg_days_sum) AS BIGINT) AS l12m_days_sum,
+           CAST(SUM(dur_churn_l12m_wtavg_member_count) AS BIGINT) AS l12m_member_count
+    FROM rows GROUP BY 1, 2, 3
+)
+SELECT level, group_name, month_end,
+       CAST(CASE WHEN member_count > 0 THEN sign(days_sum) * ((5000 * abs(days_sum) + 761 * member_count) // (1522 * member_count)) / 100.0 END AS DOUBLE) AS avg_months,
+       days_sum, member_count,
+       CAST(CASE WHEN l12m_member_count > 0 THEN sign(l12m_days_sum) * ((5000 * abs(l12m_days_sum) + 761 * l12m_member_count) // (1522 * l12m_member_count)) / 100.0 END AS DOUBLE) AS l12m_avg_months,
+       l12m_days_sum, l12m_member_count
+FROM agg
