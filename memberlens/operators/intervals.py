@@ -209,12 +209,21 @@ def trailing_churn_from(coverage: DataFrame, churn_components: DataFrame, month_
     )
 
 
-def calendar_month_points(scoped_memberships: DataFrame, as_of=None) -> DataFrame:
-    """Every month end per park from its earliest join month through the last month end before as_of."""
+def calendar_month_points(scoped_memberships: DataFrame, as_of=None, include_terminations: bool = False
+                          ) -> DataFrame:
+    """Every month end per park from its earliest join month through the last month end before as_of.
+
+    With `include_terminations` the range starts at the earliest join or
+    termination month, so terminations dated before any join are covered too.
+    """
     last_idx = month_index(as_of_column(as_of)) - 1
+    first = month_index("join_date")
+    if include_terminations:
+        first = F.least(month_index("join_date"), month_index("termination_date"))
     firsts = (
-        scoped_memberships.where(F.col("join_date").isNotNull())
-        .groupBy("location_key").agg(F.min(month_index("join_date")).alias("first_idx"))
+        scoped_memberships.where(F.col("join_date").isNotNull() | F.col("termination_date").isNotNull()
+                                 if include_terminations else F.col("join_date").isNotNull())
+        .groupBy("location_key").agg(F.min(first).alias("first_idx"))
         .withColumn("last_idx", last_idx)
         .where(F.col("first_idx") <= F.col("last_idx"))
     )

@@ -48,7 +48,7 @@ def revenue_booking_months(revenue: DataFrame, payment_labels: DataFrame | None
     """Revenue pre-aggregated per (raw location_key, month_end, booking_key).
 
     Columns: potentials (sum, NULL if all NULL), line_count, recurring/new/unlabelled
-    amounts and line counts (a line counts once per matching label row; a line
+    amounts (exact whole cents) and line counts (a line counts once per matching label row; a line
     without a label row or with a NULL label is unlabelled once), the exact total
     of membership revenue, and addon_qty, the summed positive ticket quantity on
     grip-sock products. Without `payment_labels` every line is unlabelled; without
@@ -69,7 +69,7 @@ def revenue_booking_months(revenue: DataFrame, payment_labels: DataFrame | None
     n_rec = F.coalesce(F.col("n_recurring"), F.lit(0))
     n_new = F.coalesce(F.col("n_new"), F.lit(0))
     n_unl = F.when(matched, F.col("n_unnamed")).otherwise(F.lit(1))
-    amount = F.col("membership_revenue")
+    cents = to_cents("membership_revenue")
     qty = F.col("ticket_quantity")
     return (
         lines.withColumn("month_end", month_end("record_date"))
@@ -77,18 +77,29 @@ def revenue_booking_months(revenue: DataFrame, payment_labels: DataFrame | None
         .agg(
             F.sum("potentials").alias("potentials"),
             F.count(F.lit(1)).alias("line_count"),
-            F.sum(amount).cast(_AMOUNT).alias("total_amount"),
-            F.sum(F.when(n_rec > 0, amount * n_rec)).cast(_AMOUNT).alias("recurring_amount"),
+            F.sum(cents).alias("total_cents"),
+            F.sum(F.when(n_rec > 0, cents * n_rec)).alias("recurring_cents"),
             F.sum(n_rec).alias("recurring_lines"),
-            F.sum(F.when(n_new > 0, amount * n_new)).cast(_AMOUNT).alias("new_amount"),
+            F.sum(F.when(n_new > 0, cents * n_new)).alias("new_cents"),
             F.sum(n_new).alias("new_lines"),
-            F.sum(F.when(n_unl > 0, amount * n_unl)).cast(_AMOUNT).alias("unlabelled_amount"),
+            F.sum(F.when(n_unl > 0, cents * n_unl)).alias("unlabelled_cents"),
             F.sum(n_unl).alias("unlabelled_lines"),
             F.sum(F.when(qty > 0, qty * F.coalesce(F.col("n_addon"), F.lit(0)))).alias("addon_qty"),
         )
     )
 
 
+def to_cents(amount: str) -> F.Column:
+    """A decimal amount with two places as exact whole cents; sums of longs stay in fast fixed-width code."""
+    return (F.col(amount) * 100).cast("long")
+
+
+def from_cents(cents: F.Column | str) -> F.Column:
+    """Whole cents back to an exact decimal(28,2)."""
+    c = F.col(cents) if isinstance(cents, str) else cents
+    return (c.cast("decimal(26,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(_AMOUNT)
+
+
 def booking_channel_classes(bookings: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per booking key: how many booking rows it has, and how many are online or in-park."""
     channel = F.col("booking_channel")
@@ -131,12 +142,12 @@ def potentials_from_booking_months(scoped_booking_months: DataFrame, bookings: D
 
 def _dues_aggregates() -> list:
     return [
-        F.sum("total_amount").cast(_AMOUNT).alias("total_revenue"),
-        F.sum("recurring_amount").cast(_AMOUNT).alias("recurring_amount"),
+        from_cents(F.sum("total_cents")).alias("total_revenue"),
+        from_cents(F.sum("recurring_cents")).alias("recurring_amount"),
         F.sum("recurring_lines").alias("recurring_lines"),
-        F.sum("new_amount").cast(_AMOUNT).alias("new_amount"),
+        from_cents(F.sum("new_cents")).alias("new_amount"),
         F.sum("new_lines").alias("new_lines"),
-        F.sum("unlabelled_amount").cast(_AMOUNT).alias("unlabelled_amount"),
+        from_cents(F.sum("unlabelled_cents")).alias("unlabelled_amount"),
         F.sum("unlabelled_lines").alias("unlabelled_lines"),
     ]
 
@@ -275,7 +286,7 @@ def dues_by_payment_label(revenue: DataFrame, key_map: DataFrame, payment_labels
         labelled.withColumn("month_end", month_end("record_date"))
         .groupBy("location_key", "month_end", "payment_label_key", "transaction_location")
         .agg(
-            F.sum("membership_revenue").cast(_AMOUNT).alias("amount"),
+            from_cents(F.sum(to_cents("membership_revenue"))).alias("amount"),
             F.count(F.lit(1)).alias("rows"),
         )
         .select(

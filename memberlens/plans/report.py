@@ -306,7 +306,10 @@ class MembershipReport:
         today = as_of_column(self.as_of)
         base = self.revenue_measures.potentials_and_dues().where(
             F.col("month_end").isNotNull() & (F.col("month_end") < today))
-        points = base.select(*KEY)
+        # Coverage is evaluated on every calendar month the memberships span (a park-month grid, far
+        # smaller than the facts), so this branch needs no second pass over revenue; the left join
+        # below keeps the spine months.
+        points = intervals.calendar_month_points(self.memberships, self.as_of, include_terminations=True)
         coverage = intervals.month_end_measures(self.memberships, points, self.flows.churn_components(), c)
         wide = (
             base.join(self._flow_columns(), KEY, "left")

@@ -27,13 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import in_exact, month_end
 from memberlens.operators.locations import location_key_map, remap_to_current_location
-from memberlens.operators.revenue import booking_channel_classes, payment_label_classes
+from memberlens.operators.revenue import booking_channel_classes, from_cents, payment_label_classes, to_cents
 from memberlens.operators.surveys import member_surveys, satisfaction_answers
 from memberlens.plans.store import ReportStore
 from memberlens.sources.schemas import SCHEMAS
 
 KEY = ["location_key", "month_end"]
-_AMOUNT = "decimal(28,2)"
 
 
 def read_fact_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
@@ -74,11 +73,11 @@ def dues_stream(revenue: DataFrame, locations: DataFrame, payment_labels: DataFr
     ).join(payment_label_classes(payment_labels, config), "payment_label_key", "left")
     n_rec = F.coalesce(F.col("n_recurring"), F.lit(0))
     n_new = F.coalesce(F.col("n_new"), F.lit(0))
-    amount = F.col("membership_revenue")
+    cents = to_cents("membership_revenue")
     return lines.withColumn("month_end", month_end("record_date")).groupBy(*KEY).agg(
-        F.sum(F.when(n_rec > 0, amount * n_rec)).cast(_AMOUNT).alias("recurring_amount"),
+        from_cents(F.sum(F.when(n_rec > 0, cents * n_rec))).alias("recurring_amount"),
         F.sum(n_rec).alias("recurring_lines"),
-        F.sum(F.when(n_new > 0, amount * n_new)).cast(_AMOUNT).alias("new_amount"),
+        from_cents(F.sum(F.when(n_new > 0, cents * n_new))).alias("new_amount"),
         F.sum(n_new).alias("new_lines"),
     )
 
