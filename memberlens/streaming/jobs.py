@@ -173,3 +173,35 @@ def run_to_store(aggregated: DataFrame, store: ReportStore, checkpoint_dir: str,
               .queryName(query_name).foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+FACT_TABLES = ("memberships", "revenue", "membership_events", "survey_responses")
+
+
+def start_report_refresh(spark: SparkSession, tables_dir: str, store: ReportStore, checkpoint_dir: str,
+                         as_of=None, fact_tables=FACT_TABLES, available_now: bool = True) -> StreamingQuery:
+    """Keep the stored monthly report current while fact files arrive in the table folders.
+
+    Each fact folder `<tables_dir>/<table>.parquet` is watched as a file stream;
+    a micro-batch carrying any new file recomputes the report over the tables as
+    they now stand and merges it into `store` (inserts, restatements of closed
+    months, deletions). The merge is idempotent, so a batch re-run after a
+    failure leaves the same stored table.
+    """
+    from memberlens import jobs
+    from memberlens.plans.store import restatement_upsert
+
+    arrivals = None
+    for table in fact_tables:
+        s = read_fact_stream(spark, f"{tables_dir}/{table}.parquet", table).select(F.lit(table).alias("table"))
+        arrivals = s if arrivals is None else arrivals.unionByName(s)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        if batch.limit(1).count() == 0:
+            return
+        restatement_upsert(store, jobs.monthly_snapshot(spark, tables_dir, as_of))
+
+    writer = (arrivals.writeStream.option("checkpointLocation", checkpoint_dir).queryName("report_refresh")
+              .foreachBatch(refresh))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
+    return writer.start()
