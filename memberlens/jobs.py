@@ -265,3 +265,7 @@ def backfill_stored_report(spark: SparkSession, tables_dir: str, store_root: str
 
     return month_backfill(ReportStore(spark, store_root), monthly_snapshot(spark, tables_dir, as_of),
                           from_month, to_month, as_of)
+
+
+def dues_per_active_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report(spark, tables_dir).dues_per_active_member()

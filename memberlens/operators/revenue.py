@@ -162,10 +162,17 @@ class RevenueMeasures:
 
     def __init__(self, revenue: DataFrame, key_map: DataFrame, bookings: DataFrame,
                  payment_labels: DataFrame, products: DataFrame,
-                 config: ReportConfig = DEFAULT_CONFIG):
+                 config: ReportConfig = DEFAULT_CONFIG, recorded_before=None):
+        """`recorded_before` (a date column) limits the park-month measures to lines dated before it.
+
+        The filter is on the stored date column, so it reaches the Parquet scan;
+        grip-sock quantities always read every line, since they count all dates.
+        """
         self.config = config
         self.booking_months = revenue_booking_months(revenue, payment_labels, products, config)
-        self.scoped = remap_to_current_location(self.booking_months, key_map)
+        dated = revenue if recorded_before is None else revenue.where(F.col("record_date") < recorded_before)
+        self.scoped = remap_to_current_location(
+            revenue_booking_months(dated, payment_labels, products, config), key_map)
         self._bookings = bookings
 
     def potentials(self) -> DataFrame:

@@ -1,0 +1,24 @@
+-- Recurring and new dues per active member on each spine row.
+WITH location_map AS (SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong')),
+scoped AS (SELECT f.* REPLACE (lm.active_location_key AS location_key) FROM memberships f JOIN location_map lm ON f.location_key = lm.location_key),
+spine AS (SELECT DISTINCT lm.active_location_key AS location_key, last_day(r.record_date) AS month_end
+          FROM revenue r JOIN location_map lm ON r.location_key = lm.location_key WHERE r.record_date IS NOT NULL),
+act AS (SELECT s.location_key, s.month_end, COUNT(DISTINCT m.ticket_key) AS members_active
+        FROM spine s JOIN scoped m ON m.location_key = s.location_key AND m.join_date <= s.month_end
+         AND (m.termination_date IS NULL OR m.termination_date > s.month_end) GROUP BY 1, 2),
+lines AS (SELECT lm.active_location_key AS location_key, last_day(r.record_date) AS month_end, r.membership_revenue,
+                 tpl.transaction_location
+          FROM revenue r JOIN location_map lm ON r.location_key = lm.location_key
+          LEFT JOIN payment_labels tpl ON tpl.payment_label_key = r.payment_label_key),
+rec AS (SELECT location_key, month_end, SUM(membership_revenue) AS v FROM lines
+        WHERE transaction_location ILIKE '%recurring%' GROUP BY 1, 2),
+nw AS (SELECT location_key, month_end, SUM(membership_revenue) AS v FROM lines
+       WHERE transaction_location NOT ILIKE '%recurring%' GROUP BY 1, 2)
+SELECT s.location_key, s.month_end, CAST(a.members_active AS BIGINT) AS members_active,
+       CAST(rec.v AS DECIMAL(28, 2)) AS recurring_dues_collected, CAST(nw.v AS DECIMAL(28, 2)) AS new_dues_collected_with_refunds,
+       CAST(rec.v AS DOUBLE) / NULLIF(a.members_active, 0) AS recurring_dues_per_active,
+       CAST(nw.v AS DOUBLE) / NULLIF(a.members_active, 0) AS new_dues_per_active
+FROM spine s
+LEFT JOIN act a ON a.location_key = s.location_key AND a.month_end = s.month_end
+LEFT JOIN rec ON rec.location_key = s.location_key AND rec.month_end = s.month_end
+LEFT JOIN nw ON nw.location_key = s.location_key AND nw.month_end = s.month_end

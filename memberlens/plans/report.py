@@ -304,8 +304,12 @@ class MembershipReport:
         """
         c = self.config
         today = as_of_column(self.as_of)
-        base = self.revenue_measures.potentials_and_dues().where(
-            F.col("month_end").isNotNull() & (F.col("month_end") < today))
+        t = self.tables
+        # A month is finished when it ends before as_of, i.e. its lines are dated before the
+        # first day of as_of's month; filtering the stored date lets the scan skip the rest.
+        finished = revenue.RevenueMeasures(t["revenue"], self.key_map, t["bookings"], t["payment_labels"],
+                                           t["products"], c, recorded_before=F.trunc(today, "month"))
+        base = finished.potentials_and_dues().where(F.col("month_end").isNotNull())
         # Coverage is evaluated on every calendar month the memberships span (a park-month grid, far
         # smaller than the facts), so this branch needs no second pass over revenue; the left join
         # below keeps the spine months.
@@ -398,3 +402,18 @@ class MembershipReport:
     def upgrade_chain_tenure(self) -> DataFrame:
         from memberlens.operators.chains import upgrade_chain_tenure
         return upgrade_chain_tenure(self.memberships, self.as_of, self.config)
+
+    # ---- unit economics --------------------------------------------------------------------
+    def dues_per_active_member(self) -> DataFrame:
+        """Recurring and new dues per active member on each spine row.
+
+        NULL where the park had no active member at the month end or no dues of that class.
+        """
+        dues = revenue.dues_summary_from(self._dues)
+        j = self._spine.join(self.active_members(), KEY, "left").join(dues, KEY, "left")
+        active = F.col("members_active").cast("double")
+        return j.select(
+            *KEY, "members_active", "recurring_dues_collected", "new_dues_collected_with_refunds",
+            F.try_divide(F.col("recurring_dues_collected").cast("double"), active).alias("recurring_dues_per_active"),
+            F.try_divide(F.col("new_dues_collected_with_refunds").cast("double"), active).alias("new_dues_per_active"),
+        )
