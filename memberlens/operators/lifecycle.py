@@ -171,11 +171,6 @@ class MembershipFlows:
             F.col("churn_total").alias("dur_churn_wtavg_member_count"),
         )
 
-    def churn_components(self) -> DataFrame:
-        """Row count, day sum and day count of churn rows per month, for trailing windows."""
-        return self.measures.where(F.col("churn_rows") > 0).select(
-            *KEY, "churn_rows", "churn_days_sum", "churn_days_n")
-
     def cohorts(self) -> DataFrame:
         cols = ["retention_cohort_size", "churn_first_month"] + [
             self.config.milestone_column(n) for n in self.config.milestones]

@@ -230,7 +230,7 @@ class MembershipReport:
     def trailing_churn_duration(self) -> DataFrame:
         cov = intervals.coverage_by_month(self.memberships, self._spine, self.config, bands=False,
                                           trailing_churn=True)
-        return intervals.trailing_churn_from(cov, self.flows.churn_components(), self._spine, self.config)
+        return intervals.trailing_churn_from(cov, self.config)
 
     def calendar_months(self) -> DataFrame:
         return intervals.calendar_month_points(self.memberships, self.as_of)
@@ -314,7 +314,7 @@ class MembershipReport:
         # smaller than the facts), so this branch needs no second pass over revenue; the left join
         # below keeps the spine months.
         points = intervals.calendar_month_points(self.memberships, self.as_of, include_terminations=True)
-        coverage = intervals.month_end_measures(self.memberships, points, self.flows.churn_components(), c)
+        coverage = intervals.month_end_measures(self.memberships, points, c)
         wide = (
             base.join(self._flow_columns(), KEY, "left")
             .join(coverage, KEY, "left")
