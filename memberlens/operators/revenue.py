@@ -13,6 +13,8 @@ would, without joining revenue lines to dimension rows one by one.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,11 +171,26 @@ class RevenueMeasures:
         grip-sock quantities always read every line, since they count all dates.
         """
         self.config = config
-        self.booking_months = revenue_booking_months(revenue, payment_labels, products, config)
-        dated = revenue if recorded_before is None else revenue.where(F.col("record_date") < recorded_before)
-        self.scoped = remap_to_current_location(
-            revenue_booking_months(dated, payment_labels, products, config), key_map)
+        self._revenue = revenue
+        self._key_map = key_map
         self._bookings = bookings
+        self._payment_labels = payment_labels
+        self._products = products
+        self._recorded_before = recorded_before
+
+    @cached_property
+    def booking_months(self) -> DataFrame:
+        """The pre-aggregate over every revenue line, any date."""
+        return revenue_booking_months(self._revenue, self._payment_labels, self._products, self.config)
+
+    @cached_property
+    def scoped(self) -> DataFrame:
+        """The pre-aggregate over lines dated before `recorded_before`, re-keyed to current parks."""
+        dated = self._revenue
+        if self._recorded_before is not None:
+            dated = dated.where(F.col("record_date") < self._recorded_before)
+        return remap_to_current_location(
+            revenue_booking_months(dated, self._payment_labels, self._products, self.config), self._key_map)
 
     def potentials(self) -> DataFrame:
         return potentials_from_booking_months(self.scoped, self._bookings, self.config)

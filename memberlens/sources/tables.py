@@ -9,6 +9,7 @@ stored with or without a zone are accepted and cast, since both read losslessly.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,9 +130,28 @@ class Tables(Mapping[str, DataFrame]):
         return self[name]
 
     def validate(self, names: Iterable[str] = TABLE_NAMES) -> "Tables":
-        """Open and check the named tables now, so a bad input fails before any job runs."""
-        for name in names:
-            self[name]
+        """Open and check the named tables now, so a bad input fails before any job runs.
+
+        Each stored-schema check is a small Spark job reading one Parquet footer;
+        the checks of different tables run concurrently. Every mismatch found is
+        reported together.
+        """
+        todo = [n for n in names if n not in self._frames]
+        for n in todo:
+            if n not in SCHEMAS:
+                raise KeyError(n)
+        if self.base is None and todo:
+            raise KeyError(f"table {todo[0]} was not given")
+        problems = []
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(todo)))) as pool:
+            futures = {n: pool.submit(read_table, self.spark, self.base, n) for n in todo}
+            for n, fut in futures.items():
+                try:
+                    self._frames[n] = fut.result()
+                except SchemaMismatch as e:
+                    problems.append(str(e))
+        if problems:
+            raise SchemaMismatch("; ".join(problems))
         return self
 
 

@@ -53,3 +53,22 @@ def test_quality_checks_have_a_fixed_row_set(spark):
     rows = jobs.input_quality_checks(spark, data_dir("sf0.001")).collect()
     assert len(rows) == 12 * 3 + 15
     assert len({(r[0], r[1], r[2]) for r in rows}) == len(rows)
+
+
+def test_validate_reports_every_mismatched_table(spark):
+    from memberlens.sources import Tables
+    from memberlens.sources.schemas import SCHEMAS
+
+    base = tempfile.mkdtemp(prefix="run-validate-", dir="/tmp")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{base}/{name}.parquet")
+    # Overwrite two tables with a key stored as text, a mismatch the check must name.
+    spark.createDataFrame([("1", "x")], "payment_label_key string, transaction_location string") \
+        .write.mode("overwrite").parquet(f"{base}/payment_labels.parquet")
+    spark.createDataFrame([("1", "x")], "event_type_key string, event_type string") \
+        .write.mode("overwrite").parquet(f"{base}/event_types.parquet")
+    with pytest.raises(SchemaMismatch) as err:
+        Tables(spark, base).validate()
+    assert "payment_labels" in str(err.value) and "event_types" in str(err.value)
+    good = Tables(spark, base).validate(["memberships", "revenue"])
+    assert good["memberships"].count() == 0
