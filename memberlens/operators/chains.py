@@ -39,16 +39,20 @@ def upgrade_links(tickets: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
 
     Members with an unknown (negative) or NULL key are never linked. When
     several upgraded tickets could precede a ticket, the smallest key is taken.
+    A predecessor must come first in (join date, ticket key) order, so links
+    never form a cycle even when same-day tickets upgrade into each other.
     """
     upgraded = tickets.where(
         (F.col("cancel_reason") == config.upgrade_reason) & (F.col("customer_key") >= 0)
-    ).select(F.col("ticket_key").alias("pred_key"), "customer_key",
+    ).select(F.col("ticket_key").alias("pred_key"), "customer_key", F.col("join_date").alias("pred_join"),
              F.coalesce("upgrade_date", "termination_date").alias("link_date"))
     successors = tickets.where(F.col("customer_key") >= 0).select(
         "ticket_key", "customer_key", F.col("join_date").alias("link_date"))
+    earlier = (F.col("pred_join") < F.col("link_date")) | (
+        (F.col("pred_join") == F.col("link_date")) & (F.col("pred_key") < F.col("ticket_key")))
     return (
         successors.join(upgraded, ["customer_key", "link_date"], "inner")
-        .where(F.col("pred_key") != F.col("ticket_key"))
+        .where(earlier)
         .groupBy("ticket_key").agg(F.min("pred_key").alias("pred_key"))
     )
 

@@ -76,3 +76,15 @@ def test_month_index_round_trip(spark):
     df = spark.createDataFrame([(date(2024, 2, 10),), (date(2026, 12, 31),), (date(2000, 1, 1),)], "d date")
     out = df.select(month_end_of_index(month_index("d")).alias("m"), F.last_day("d").alias("want")).collect()
     assert all(r["m"] == r["want"] for r in out)
+
+
+def test_same_day_upgrades_into_each_other_settle_into_one_chain(spark):
+    # Made-up bad rows: two same-day tickets of one member, each closed as upgraded on that day.
+    d = date(2024, 3, 1)
+    tickets = [
+        ticket(7, d, customer_key=8, cancel_reason="Upgraded", upgrade_date=d, termination_date=d),
+        ticket(9, d, customer_key=8, cancel_reason="Upgraded", upgrade_date=d, termination_date=d),
+    ]
+    report = MembershipReport(make_tables(spark, memberships=tickets), as_of=date(2024, 12, 31))
+    rows = report.upgrade_chain_tenure().collect()
+    assert [(r["first_ticket_key"], r["last_ticket_key"], r["tickets"]) for r in rows] == [(7, 9, 2)]
