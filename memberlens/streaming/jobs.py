@@ -1,14 +1,18 @@
 """Streaming jobs: keep report measures current while fact files arrive.
 
 Facts arrive as Parquet files in any order, and rows can be months late, so no
-watermark drops anything: the aggregation state holds one row per (park,
-month), which is report-sized, and every late row revises its month. Each job
-is one stateful aggregation (Spark's state store, checkpointed):
+watermark drops anything and every late row revises its month. Each job is one
+stateful aggregation (Spark's state store, checkpointed):
 
-* sums (potentials, dues) aggregate rows directly;
+* sums (potentials, dues) aggregate rows directly; their state holds one row
+  per (park, month), which is report-sized;
 * distinct counts first drop repeated (park, month, entity, tag) rows with a
   stateful de-duplication, then count per tag, so an entity seen again in a
-  later batch never raises a count.
+  later batch never raises a count. The de-duplication state holds one key per
+  distinct entity and tag (tickets or surveys, never revenue lines) and is
+  kept for good, since a late row must still be recognised. It is partitioned
+  across the state store's shuffle partitions; on large clusters the RocksDB
+  state store keeps it on local disk instead of the executor heap.
 
 After each micro-batch the complete result is written as a new version of a
 `ReportStore`. Spark's checkpoint makes restarts resume from the last finished
