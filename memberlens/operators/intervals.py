@@ -130,13 +130,16 @@ def ticket_intervals(scoped_memberships: DataFrame, config: ReportConfig = DEFAU
         entries.append(entry(TRAILING_SUMS, month_index(t), window_end, churn,
                              [F.lit(1).cast("long").alias("w_rows"), days.alias("w_days"),
                               F.when(days.isNotNull(), 1).otherwise(0).cast("long").alias("w_days_n")]))
+    cols = ["location_key", "ticket_key", "join_date", "termination_date", "cancel_reason", "cancel_days"]
+    # Rows without a ticket are never merged, so they are spread by a hash of the row (stable on
+    # retry) instead of meeting in one task per park; every ticketed row has spread 0.
+    spread = F.when(F.col("ticket_key").isNull(), F.xxhash64(*cols)).otherwise(F.lit(0).cast("long"))
     return (
-        scoped_memberships.select("location_key", "ticket_key", "join_date", "termination_date",
-                                  "cancel_reason", "cancel_days")
-        .repartition("location_key", "ticket_key")
-        .select("location_key", "ticket_key", F.explode(F.array(*entries)).alias("e"))
+        scoped_memberships.select(*cols, spread.alias("spread"))
+        .repartition("location_key", "ticket_key", "spread")
+        .select("location_key", "ticket_key", "spread", F.explode(F.array(*entries)).alias("e"))
         .where(F.col("e.keep"))
-        .select("location_key", F.col("e.band").alias("band"), "ticket_key",
+        .select("location_key", F.col("e.band").alias("band"), "ticket_key", "spread",
                 F.col("e.start").cast("int").alias("start"), F.col("e.end").cast("int").alias("end"),
                 *[F.col(f"e.{w}").alias(w) for w in WEIGHTS])
     )
@@ -159,7 +162,7 @@ def _band_sweep(iv: DataFrame, points: DataFrame) -> DataFrame:
     end = F.coalesce(F.col("end"), F.lit(INFINITE_MONTH))
     iv = iv.where(F.col("start").isNotNull()).withColumn("end", end).where(F.col("start") < F.col("end"))
     distinct = iv.where((F.col("band") != TRAILING_SUMS) & F.col("ticket_key").isNotNull())
-    earlier = (Window.partitionBy("location_key", "band", "ticket_key").orderBy("start", "end")
+    earlier = (Window.partitionBy("location_key", "band", "ticket_key", "spread").orderBy("start", "end")
                .rowsBetween(Window.unboundedPreceding, -1))
     merged = (
         distinct.withColumn("prior_end", F.max("end").over(earlier))
