@@ -269,3 +269,8 @@ def backfill_stored_report(spark: SparkSession, tables_dir: str, store_root: str
 
 def dues_per_active_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report(spark, tables_dir).dues_per_active_member()
+
+
+def monthly_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churned tickets per spine month over the tickets active at the previous month end."""
+    return report(spark, tables_dir).monthly_churn_rate()

@@ -1,0 +1,17 @@
+-- Churned tickets in each spine month over the tickets active at the end of the month before.
+WITH location_map AS (SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong')),
+scoped AS (SELECT f.* REPLACE (lm.active_location_key AS location_key) FROM memberships f JOIN location_map lm ON f.location_key = lm.location_key),
+spine AS (SELECT DISTINCT lm.active_location_key AS location_key, last_day(r.record_date) AS month_end
+          FROM revenue r JOIN location_map lm ON r.location_key = lm.location_key WHERE r.record_date IS NOT NULL),
+prior AS (SELECT location_key, month_end, CAST(date_trunc('month', month_end) - INTERVAL 1 DAY AS DATE) AS prior_month_end
+          FROM spine),
+act AS (SELECT p.location_key, p.month_end, COUNT(DISTINCT m.ticket_key) AS n
+        FROM prior p JOIN scoped m ON m.location_key = p.location_key AND m.join_date <= p.prior_month_end
+         AND (m.termination_date IS NULL OR m.termination_date > p.prior_month_end) GROUP BY 1, 2),
+churn AS ({include:churn_by_reason})
+SELECT p.location_key, p.month_end, p.prior_month_end, CAST(COALESCE(a.n, 0) AS BIGINT) AS prior_members_active,
+       c.churn_total, c.churn_voluntary, c.churn_involuntary,
+       CAST(COALESCE(c.churn_total, 0) AS DOUBLE) / NULLIF(COALESCE(a.n, 0), 0) AS churn_rate
+FROM prior p
+LEFT JOIN act a ON a.location_key = p.location_key AND a.month_end = p.month_end
+LEFT JOIN churn c ON c.location_key = p.location_key AND c.month_end = p.month_end

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
-from memberlens.functions import month_index, rounded_months
+from memberlens.functions import month_end_of_index, month_index, rounded_months
 from memberlens.operators import addons, events, intervals, lifecycle, revenue, surveys
 from memberlens.operators.lifecycle import as_of_column
 from memberlens.operators.locations import location_key_map, remap_to_current_location, revenue_month_labels
@@ -403,6 +403,31 @@ class MembershipReport:
         from memberlens.operators.chains import upgrade_chain_tenure
         return upgrade_chain_tenure(self.memberships, self.as_of, self.config)
 
+    # ---- rates -----------------------------------------------------------------------------
+    def monthly_churn_rate(self) -> DataFrame:
+        """Churned tickets in each spine month over the tickets active at the end of the month before.
+
+        The denominator comes from the same coverage sweep as active members,
+        evaluated at the previous month end whether or not that month is on the
+        spine. The rate is NULL when no ticket was active then, and 0 when
+        tickets were active but none churned (upgrades are not churn).
+        """
+        prior = self._spine.select(*KEY, month_end_of_index(month_index("month_end") - 1).alias("prior_month_end"))
+        points = prior.select("location_key", F.col("prior_month_end").alias("month_end"))
+        cov = intervals.coverage_by_month(self.memberships, points, self.config, bands=False)
+        active = cov.select("location_key", F.col("month_end").alias("prior_month_end"),
+                            F.col("active").alias("prior_members_active"))
+        j = prior.join(active, ["location_key", "prior_month_end"], "left").join(self.flows.churn(), KEY, "left")
+        base = F.coalesce(F.col("prior_members_active"), F.lit(0)).cast("long")
+        churned = F.coalesce(F.col("churn_total"), F.lit(0)).cast("double")
+        return j.select(
+            *KEY, "prior_month_end", base.alias("prior_members_active"),
+            F.col("churn_total").cast("long").alias("churn_total"),
+            F.col("churn_voluntary").cast("long").alias("churn_voluntary"),
+            F.col("churn_involuntary").cast("long").alias("churn_involuntary"),
+            F.try_divide(churned, F.when(base > 0, base.cast("double"))).alias("churn_rate"),
+        )
+
     # ---- unit economics --------------------------------------------------------------------
     def dues_per_active_member(self) -> DataFrame:
         """Recurring and new dues per active member on each spine row.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from builder import make_tables, monthly_revenue, revenue_row, ticket
 
 from memberlens.plans.derived import weighted_duration_rollup
@@ -237,3 +239,20 @@ def test_decimal_dues_stay_exact(spark):
     report = MembershipReport(make_tables(spark, revenue=revenue), as_of=LATE)
     row = report.recurring_dues().collect()[0]
     assert row["recurring_dues_collected"] == Decimal("1.00")
+
+
+def test_churn_rate_uses_the_previous_month_end(spark):
+    # January is on the spine with nobody active at the end of December; February is not on the
+    # spine, so March's denominator is read from a month outside it.
+    tables = make_tables(spark, revenue=monthly_revenue(months=[1, 3, 4]), memberships=[
+        ticket(1, jan(10), termination_date=date(2025, 3, 5), cancel_reason="Refund", cancel_days=54),
+        ticket(2, jan(12)),
+        ticket(3, jan(12), termination_date=date(2025, 3, 9), upgrade_date=date(2025, 3, 9),
+               cancel_reason="Upgraded", cancel_days=56)])
+    rows = {r["month_end"]: r for r in MembershipReport(tables, as_of=LATE).monthly_churn_rate().collect()}
+    assert rows[jan(31)]["prior_members_active"] == 0 and rows[jan(31)]["churn_rate"] is None
+    march = rows[date(2025, 3, 31)]
+    assert (march["prior_month_end"], march["prior_members_active"], march["churn_total"]) == (date(2025, 2, 28), 3, 1)
+    assert march["churn_rate"] == pytest.approx(1 / 3)
+    april = rows[date(2025, 4, 30)]
+    assert (april["prior_members_active"], april["churn_total"], april["churn_rate"]) == (1, None, 0.0)
