@@ -1,10 +1,11 @@
 """Revenue measures: the potentials spine and membership dues.
 
-Revenue is the largest fact, so it is scanned once and pre-aggregated to one
-row per (raw location, transaction month, booking) with every sum the report
-needs: potentials, dues by payment-label class and grip-sock quantities. The
+Revenue is the largest fact, so the park-month measures scan it once and
+pre-aggregate it to one row per (raw location, transaction month, booking) with
+every sum they need: potentials and dues by payment-label class. The
 aggregation runs map-side before the shuffle, and every later step (re-keying,
-the booking-channel lookup, the socks bridge) works on the aggregated rows.
+the booking-channel lookup) works on the aggregated rows. Grip-sock quantities
+per booking read three columns and shuffle only the lines that carry socks.
 
 Dimension lookups are reduced to one row per key holding match counts first, so
 a repeated dimension key still multiplies a revenue line exactly as a row join
@@ -169,6 +170,7 @@ class RevenueMeasures:
 
         The filter is on the stored date column, so it reaches the Parquet scan;
         grip-sock quantities always read every line, since they count all dates.
+        `products` is used by the grip-sock quantities only.
         """
         self.config = config
         self._revenue = revenue
@@ -178,11 +180,6 @@ class RevenueMeasures:
         self._products = products
         self._recorded_before = recorded_before
 
-    @cached_property
-    def booking_months(self) -> DataFrame:
-        """The pre-aggregate over every revenue line, any date."""
-        return revenue_booking_months(self._revenue, self._payment_labels, self._products, self.config)
-
     @cached_property
     def scoped(self) -> DataFrame:
         """The pre-aggregate over lines dated before `recorded_before`, re-keyed to current parks."""
@@ -190,7 +187,7 @@ class RevenueMeasures:
         if self._recorded_before is not None:
             dated = dated.where(F.col("record_date") < self._recorded_before)
         return remap_to_current_location(
-            revenue_booking_months(dated, self._payment_labels, self._products, self.config), self._key_map)
+            revenue_booking_months(dated, self._payment_labels, config=self.config), self._key_map)
 
     def potentials(self) -> DataFrame:
         return potentials_from_booking_months(self.scoped, self._bookings, self.config)
@@ -204,11 +201,26 @@ class RevenueMeasures:
 
     def addon_quantity_by_booking(self) -> DataFrame:
         """Grip-sock quantity per booking over all revenue lines, any park or date."""
-        return (
-            self.booking_months.where(F.col("booking_key").isNotNull())
-            .groupBy("booking_key")
-            .agg(F.sum("addon_qty").cast("long").alias("sock_qty_raw"))
-        )
+        return addon_quantity_by_booking(self._revenue, self._products, self.config)
+
+
+def addon_quantity_by_booking(revenue: DataFrame, products: DataFrame,
+                              config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(booking_key, sock_qty_raw): positive ticket quantities on grip-sock products, summed per booking.
+
+    A line counts once per grip-sock row of its product key. Only lines with a
+    booking, a positive quantity and a grip-sock product reach the shuffle, so
+    bookings without socks have no row here.
+    """
+    socks = addon_product_counts(products, config).where(F.col("n_addon") > 0)
+    qty = F.col("ticket_quantity")
+    return (
+        revenue.select("booking_key", "product_key", "ticket_quantity")
+        .where(F.col("booking_key").isNotNull() & (qty > 0))
+        .join(socks, "product_key", "inner")
+        .groupBy("booking_key")
+        .agg(F.sum(qty * F.col("n_addon")).cast("long").alias("sock_qty_raw"))
+    )
 
 
 def potentials_by_channel(revenue: DataFrame, key_map: DataFrame, bookings: DataFrame,
