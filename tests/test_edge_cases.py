@@ -256,3 +256,28 @@ def test_churn_rate_uses_the_previous_month_end(spark):
     assert march["churn_rate"] == pytest.approx(1 / 3)
     april = rows[date(2025, 4, 30)]
     assert (april["prior_members_active"], april["churn_total"], april["churn_rate"]) == (1, None, 0.0)
+
+
+def test_sock_quantity_per_booking_matches_a_row_by_row_sum(spark):
+    from collections import Counter
+
+    from memberlens.operators.revenue import addon_quantity_by_booking
+
+    # Made-up rows: product 2 is listed twice as socks, 3 once as socks and once not, 4 never.
+    products = [{"product_key": 1}, {"product_key": 2, "product_group": "Socks"},
+                {"product_key": 2, "product_group": "Socks"}, {"product_key": 3, "product_group": "Socks"},
+                {"product_key": 3}, {"product_key": 4, "product_group": "socks"}]
+    lines = [revenue_row(1, jan(3), booking=10, product=2, qty=2), revenue_row(2, jan(4), booking=10, product=3, qty=1),
+             revenue_row(3, jan(5), booking=10, product=2, qty=-1), revenue_row(4, jan(6), booking=11, product=4, qty=5),
+             revenue_row(5, jan(7), booking=None, product=2, qty=3), revenue_row(6, jan(8), booking=12, product=3, qty=0),
+             revenue_row(7, date(2024, 6, 1), location=77, booking=12, product=3, qty=4),
+             revenue_row(8, jan(9), booking=13, product=9, qty=2)]
+    t = make_tables(spark, products=products, revenue=lines)
+    got = {r["booking_key"]: r["sock_qty_raw"]
+           for r in addon_quantity_by_booking(t["revenue"], t["products"]).collect()}
+    socks = Counter(p["product_key"] for p in products if p.get("product_group") == "Socks")
+    want = Counter()
+    for line in lines:
+        if line["booking_key"] is not None and line["ticket_quantity"] > 0 and socks[line["product_key"]]:
+            want[line["booking_key"]] += line["ticket_quantity"] * socks[line["product_key"]]
+    assert got == dict(want) == {10: 5, 12: 4}
