@@ -294,7 +294,14 @@ class MembershipReport:
         return m.select(*KEY, *cols)
 
     def monthly_snapshot(self) -> DataFrame:
-        """One row of the 49 measures per park and finished month, newest month first.
+        """One row of the 49 measures per park and finished month, newest month first."""
+        return self.snapshot_rows().orderBy(F.col("month_end").desc(), F.col("location_key").asc())
+
+    def snapshot_rows(self) -> DataFrame:
+        """The rows of `monthly_snapshot` in no particular order.
+
+        Reports that aggregate or reshape the snapshot read these, which saves
+        the global sort (a range-partitioned shuffle and its sampling job).
 
         Each family of measures is one frame joined once onto the finished spine
         months: revenue (potentials and dues), member flows, month-end coverage
@@ -336,28 +343,28 @@ class MembershipReport:
         }
         cols = [F.col("month_end"), F.col("location_key").cast("long").alias("location_key")]
         cols += [derived.get(name, F.col(name)).cast("double").alias(name) for name in MEASURES]
-        return wide.select(*cols).orderBy(F.col("month_end").desc(), F.col("location_key").asc())
+        return wide.select(*cols)
 
     # ---- reports on the snapshot ------------------------------------------------------------
     def snapshot_long_format(self) -> DataFrame:
         from memberlens.plans.derived import snapshot_long_format
-        return snapshot_long_format(self.monthly_snapshot())
+        return snapshot_long_format(self.snapshot_rows())
 
     def snapshot_property_checks(self) -> DataFrame:
         from memberlens.plans.derived import snapshot_property_checks
-        return snapshot_property_checks(self.monthly_snapshot(), self.config)
+        return snapshot_property_checks(self.snapshot_rows(), self.config)
 
     def weighted_duration_rollup(self) -> DataFrame:
         from memberlens.plans.derived import weighted_duration_rollup
-        return weighted_duration_rollup(self.monthly_snapshot(), self.tables["locations"], self.config)
+        return weighted_duration_rollup(self.snapshot_rows(), self.tables["locations"], self.config)
 
     def region_monthly_rollup(self) -> DataFrame:
         from memberlens.plans.derived import region_monthly_rollup
-        return region_monthly_rollup(self.monthly_snapshot(), self.tables["locations"])
+        return region_monthly_rollup(self.snapshot_rows(), self.tables["locations"])
 
     def active_members_forecast(self, history_months: int = 12, horizon: int = 3) -> DataFrame:
         from memberlens.plans.forecast import measure_trend_forecast
-        return measure_trend_forecast(self.monthly_snapshot(), history_months=history_months, horizon=horizon)
+        return measure_trend_forecast(self.snapshot_rows(), history_months=history_months, horizon=horizon)
 
     # ---- input quality -----------------------------------------------------------------------
     def duplicate_ticket_report(self) -> DataFrame:
