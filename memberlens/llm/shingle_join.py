@@ -28,36 +28,56 @@ from memberlens.llm.words import shingles
 
 #: Shingles are counted in so many slots, whose number doesn't grow with the corpus.
 SLOTS, SLICES = 1 << 18, 64
-#: Places where the sorted hashes are cut for the suffix filter.
-CUTS = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
+#: Up to so many ids of 8 bytes are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 4_000_000
 
 
-def slot_counts(documents: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all documents fall into each slot, by their hash."""
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """Which parts of the hashes' range the shingles fall into, of at least four parts for each."""
+    bits = max(3, (4 * len(grams) - 1).bit_length())
+    held = np.zeros(1 << bits, bool)
+    held[(grams >> np.uint64(64 - bits)).astype(np.int64)] = True
+    return held
+
+
+def summaries(documents: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n, bits, slice): each document's number of shingles and their bitmap.
+
+    Rows with a slice hold counts instead: how many shingles of one task's
+    documents fall into each slot of that slice.
+    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                if text:
-                    np.add.at(total, (shingles(text, size) % np.uint64(SLOTS)).astype(np.int64), 1)
+            sets = [shingles(t or "", size) for t in batch["text"]]
+            for grams in sets:
+                np.add.at(total, (grams % np.uint64(SLOTS)).astype(np.int64), 1)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": list(map(len, sets)), "bits": [np.packbits(bitmap(g)).tobytes() for g in sets],
+                                "slice": pd.Series([None] * len(sets), dtype="Int32")})
         if total.any():
-            yield pd.DataFrame({"slice": range(SLICES), "counts": [x.tobytes() for x in total.reshape(SLICES, -1)]})
+            yield pd.DataFrame({"doc_id": pd.Series([None] * SLICES, dtype="Int64"), "n": 0, "bits": [x.tobytes() for x in total.reshape(SLICES, -1)],
+                                "slice": pd.Series(range(SLICES), dtype="Int32")})
+
+    return documents.select("doc_id", "text").mapInPandas(summarise, "doc_id long, n long, bits binary, slice int")
+
+
+def slot_counts(summary: DataFrame) -> np.ndarray:
+    """How many shingles of all documents fall into each slot, by their hash."""
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.iloc[:1].assign(counts=[sum(np.frombuffer(x, np.int64) for x in rows["counts"]).tobytes()])
+        return rows.iloc[:1].assign(bits=[sum(np.frombuffer(x, np.int64) for x in rows["bits"]).tobytes()])
 
-    parts = documents.select("text").mapInPandas(count, "slice int, counts binary").withColumn("part", F.spark_partition_id() % 256)
-    once = parts.groupBy("slice", "part").applyInPandas(add, "slice int, counts binary, part int")
-    # One row for each slice, whatever the size of the corpus.
-    rows = once.groupBy("slice").applyInPandas(add, "slice int, counts binary, part int").collect()
-    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.slice)]) if rows else np.zeros(SLOTS, np.int64)
+    schema = "slice int, part int, bits binary"
+    parts = summary.where("slice IS NOT NULL").select("slice", (F.spark_partition_id() % 256).alias("part"), "bits")
+    # One row for each slice in the end, whatever the size of the corpus.
+    rows = parts.groupBy("slice", "part").applyInPandas(add, schema).groupBy("slice").applyInPandas(add, schema).collect()
+    return np.concatenate([np.frombuffer(r.bits, np.int64) for r in sorted(rows, key=lambda r: r.slice)]) if rows else np.zeros(SLOTS, np.int64)
 
 
-def prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
+def prefixes(documents: DataFrame, slots: np.ndarray, size: int, percent: int) -> DataFrame:
     """(gram, doc_id, n, place): the rarest shingles of each document, as many as the threshold needs."""
-    spark = documents.sparkSession
-    counts = spark.sparkContext.broadcast(slot_counts(documents, size).astype(np.uint32))  # 1 MB, always
+    counts = documents.sparkSession.sparkContext.broadcast(slots)  # 2 MB, always
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,17 +147,41 @@ def similar(a: Column, b: Column, size: int, percent: int) -> Column:
 
 def overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 times the intersection of two sorted sets is at least percent times their union."""
-    both = len(a) + len(b)
-    enough = lambda n: 100 * n >= percent * (both - n)
-    # Suffix filter: no stretch of the hashes can share more than the smaller part has there.
-    parts = [np.diff(np.concatenate([[0], np.searchsorted(x, CUTS), [len(x)]])) for x in (a, b)]
-    return enough(int(np.minimum(*parts).sum())) and enough(len(np.intersect1d(a, b, assume_unique=True)))
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
 
+def can_be_similar(n_a: int, bits_a: bytes, n_b: int, bits_b: bytes, percent: int) -> bool:
+    """The suffix filter: whether bitmaps leave room for enough shared shingles. It never rejects a similar pair."""
+    a, b = (np.unpackbits(np.frombuffer(x, np.uint8)).astype(bool) for x in (bits_a, bits_b))
+    least = min(len(a), len(b))
+    a, b = a.reshape(least, -1).any(axis=1), b.reshape(least, -1).any(axis=1)
+    shared = int((a & b).sum()) + min(n_a - int(a.sum()), n_b - int(b.sum()))
+    return 100 * shared >= percent * (n_a + n_b - shared)
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+
+def possible(pairs: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that pass the length filter and the suffix filter."""
+
+    @F.pandas_udf("boolean")
+    def passes(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            yield pd.Series([can_be_similar(*x, percent) for x in zip(*columns, strict=True)], dtype=bool)
+
+    left, right = (summary.where("doc_id IS NOT NULL").select(*[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "bits")]).withColumnRenamed(
+        f"doc_id_{x}", x) for x in "ab")
+    return (pairs.join(left, "a").join(right, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            .where(passes("n_a", "bits_a", "n_b", "bits_b")).select("a", "b").distinct())
+
+
+def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose texts are similar."""
+    ids = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = stored(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
     left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").where(similar(F.col("text_a"), F.col("text_b"), size, percent)).select("a", "b")
+    return stored(pairs.join(left, "a").join(right, "b").where(similar(F.col("text_a"), F.col("text_b"), size, percent)).select("a", "b"), "links")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -149,12 +193,17 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     nothing, and rows without a doc_id are left out. Of rows with one doc_id,
     all texts are compared, and any of them links that doc_id.
     """
-    met = stored(meetings(prefixes(documents, size, percent)), "meetings")
-    texts = stored(documents.select("doc_id", "text").join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    return linked(documents, stored(summaries(documents, size), "summaries"), size, percent)
+
+
+def linked(documents: DataFrame, summary: DataFrame, size: int, percent: int) -> DataFrame:
+    """`near_duplicates` with the documents' summaries at hand."""
+    met = stored(meetings(prefixes(documents, slot_counts(summary), size, percent)), "meetings")
+    # Of the documents that are first at a shingle, the one that is so most often is compared.
     leaders = (met.where("doc_id <> leader").groupBy("doc_id", "leader").count()
                .groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
-    tried = stored(leaders.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "tried")
-    links = stored(verified(tried, texts, size, percent), "links")
+    tried = stored(possible(leaders.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), summary, percent), "tried")
+    links = verified(tried, documents, size, percent)
     groups = components(links)
 
     placed = met.drop("leader").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -170,19 +219,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
                     & (most * 100 >= percent * (F.col("n_a") + F.col("n_b") - most)))
              .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
              .join(tried, ["a", "b"], "left_anti"))
-    more = stored(verified(pairs, texts, size, percent), "links")
+    more = verified(stored(possible(pairs, summary, percent), "pairs"), documents, size, percent)
     return components(links.union(more)).select(F.col("id").alias("doc_id"), "component_id")
 
 
 def with_components(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; one without links is its own component."""
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([len(shingles(t or "", size)) for t in texts], dtype="int64")
-
-    return documents.select("doc_id", count("text").alias("n_shingles")).join(near_duplicates(documents, size, percent), "doc_id", "left").select(
+    summary = stored(summaries(documents, size), "summaries")
+    return summary.where("slice IS NULL").select("doc_id", F.col("n").alias("n_shingles")).join(
+        linked(documents, summary, size, percent), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
