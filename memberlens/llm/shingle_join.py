@@ -4,7 +4,8 @@ Two sets of shingles whose Jaccard similarity reaches the threshold share a
 shingle among the first few of each, in any common order. Here rare shingles
 come first, so that few documents meet at each. The join works in two steps:
 
-1. Of the documents that meet at a shingle, each is compared with the first.
+1. Documents with equal sets are linked, and only the first of them goes on. Of
+   those that meet at a shingle, each is compared with the first.
    That links groups of copies, however large, at the cost of their size.
 2. Documents that meet and are not yet linked, by whatever way, are compared
    in pairs, unless their lengths or the shingle's places already rule it out.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from memberlens.llm.links import components
 from memberlens.llm.scratch import stored
-from memberlens.llm.words import shingles
+from memberlens.llm.words import mixed, shingles
 
 #: Shingles are counted in so many slots, whose number doesn't grow with the corpus.
 SLOTS, SLICES = 1 << 18, 64
@@ -41,7 +42,7 @@ def bitmap(grams: np.ndarray) -> np.ndarray:
 
 
 def summaries(documents: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n, bits, slice): each document's number of shingles and their bitmap.
+    """(doc_id, n, digest, bits, slice): each document's number of shingles, a hash of their set, and their bitmap.
 
     Rows with a slice hold counts instead: how many shingles of one task's
     documents fall into each slot of that slice.
@@ -53,13 +54,14 @@ def summaries(documents: DataFrame, size: int) -> DataFrame:
             sets = [shingles(t or "", size) for t in batch["text"]]
             for grams in sets:
                 np.add.at(total, (grams % np.uint64(SLOTS)).astype(np.int64), 1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": list(map(len, sets)), "bits": [np.packbits(bitmap(g)).tobytes() for g in sets],
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": list(map(len, sets)), "digest": [int(np.bitwise_xor.reduce(mixed(g + np.uint64(1)), initial=np.uint64(len(g))).view(np.int64)) for g in sets],
+                                "bits": [np.packbits(bitmap(g)).tobytes() for g in sets],
                                 "slice": pd.Series([None] * len(sets), dtype="Int32")})
         if total.any():
-            yield pd.DataFrame({"doc_id": pd.Series([None] * SLICES, dtype="Int64"), "n": 0, "bits": [x.tobytes() for x in total.reshape(SLICES, -1)],
+            yield pd.DataFrame({"doc_id": pd.Series([None] * SLICES, dtype="Int64"), "n": 0, "digest": 0, "bits": [x.tobytes() for x in total.reshape(SLICES, -1)],
                                 "slice": pd.Series(range(SLICES), dtype="Int32")})
 
-    return documents.select("doc_id", "text").mapInPandas(summarise, "doc_id long, n long, bits binary, slice int")
+    return documents.select("doc_id", "text").mapInPandas(summarise, "doc_id long, n long, digest long, bits binary, slice int")
 
 
 def slot_counts(summary: DataFrame) -> np.ndarray:
@@ -174,12 +176,22 @@ def possible(pairs: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
             .where(passes("n_a", "bits_a", "n_b", "bits_b")).select("a", "b").distinct())
 
 
+def small(ids: DataFrame) -> DataFrame:
+    """Stored ids, marked for a broadcast if they are few enough; otherwise joins with them shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def same_sets(summary: DataFrame) -> DataFrame:
+    """(a, b): documents whose set of shingles one of a smaller doc_id has too, with the smallest such doc_id."""
+    known = summary.where("doc_id IS NOT NULL AND n > 0").select("doc_id", "n", "digest")
+    firsts = known.groupBy("n", "digest").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").drop("last")
+    return known.join(firsts, ["n", "digest"]).where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+
+
 def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose texts are similar."""
     ids = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = stored(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
+    texts = stored(documents.select("doc_id", "text").join(small(ids), "doc_id", "left_semi"), "texts")
     left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return stored(pairs.join(left, "a").join(right, "b").where(similar(F.col("text_a"), F.col("text_b"), size, percent)).select("a", "b"), "links")
 
@@ -198,12 +210,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
 
 def linked(documents: DataFrame, summary: DataFrame, size: int, percent: int) -> DataFrame:
     """`near_duplicates` with the documents' summaries at hand."""
+    # Copies have the links of the first of them, so they go before anything is shuffled.
+    copies = stored(same_sets(summary), "copies")
+    documents = documents.select("doc_id", "text").join(small(copies.select(F.col("a").alias("doc_id"))), "doc_id", "left_anti")
     met = stored(meetings(prefixes(documents, slot_counts(summary), size, percent)), "meetings")
     # Of the documents that are first at a shingle, the one that is so most often is compared.
     leaders = (met.where("doc_id <> leader").groupBy("doc_id", "leader").count()
                .groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
     tried = stored(possible(leaders.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), summary, percent), "tried")
-    links = verified(tried, documents, size, percent)
+    links = verified(tried, documents, size, percent).union(copies)
     groups = components(links)
 
     placed = met.drop("leader").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -211,8 +226,9 @@ def linked(documents: DataFrame, summary: DataFrame, size: int, percent: int) ->
     apart = placed.groupBy("gram").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("gram")
     open_ = stored(placed.join(apart, "gram", "left_semi"), "apart")
     a, b = (open_.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "place", "component_id")]) for x in "ab")
-    # The most shingles that both can share, given where this one stands in each.
-    most = F.least("place_a", "place_b") + 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) - 1
+    # Positional filter: at the first shingle that two documents share, all others they share are still to come in both.
+    # So a similar pair passes at that shingle, whatever it does at the next ones.
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     pairs = (a.join(b, "gram")
              .where("component_id_a > component_id_b")
              .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
