@@ -26,6 +26,8 @@ KINDS = {
 #: What can follow one another in a secret; any other character ends it.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 CANDIDATE = r"((?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,})"
+#: So many pairs are added to those seen after each character, spread by the frequencies of all characters.
+WEIGHT = 10
 SPANS = "array<struct<start:int,end:int,kind:string>>"
 
 
@@ -70,8 +72,9 @@ class PairModel:
 def fit(samples: DataFrame) -> PairModel:
     """A model of labelled samples (string, is_random).
 
-    Each pair of characters counts once more than it was seen, so a class
-    without samples takes all pairs for equally likely. NULLs are left out.
+    Where a character was seldom seen, the frequencies of all characters stand in
+    for what follows it. A class without samples takes all for equally likely.
+    NULLs are left out.
     """
     codes = F.transform(F.split("string", ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
     pairs = samples.where("string <> '' AND is_random IS NOT NULL").select("is_random", codes.alias("codes")).select("is_random", F.explode(
@@ -79,10 +82,13 @@ def fit(samples: DataFrame) -> PairModel:
             (a >= 0) & (b >= 0), F.struct(a.alias("a"), b.alias("b"))))).alias("pair"))
     # At most one row for each class and pair of characters.
     seen = {(r.is_random, r.a, r.b): r["count"] for r in pairs.where("pair IS NOT NULL").groupBy("is_random", "pair.a", "pair.b").count().collect()}
-    size = range(len(ALPHABET))
-    rows = {(kind, a): sum(seen.get((kind, a, b), 0) + 1 for b in size) for kind in (True, False) for a in size}
-    return PairModel(tuple(
-        log((seen.get((True, a, b), 0) + 1) / rows[True, a]) - log((seen.get((False, a, b), 0) + 1) / rows[False, a]) for a in size for b in size))
+    size, ratios = range(len(ALPHABET)), []
+    for kind, sign in ((True, 1), (False, -1)):
+        ends = [sum(seen.get((kind, a, b), 0) for a in size) + 1 for b in size]
+        for a in size:
+            row = [seen.get((kind, a, b), 0) for b in size]
+            ratios.append([sign * log((n + WEIGHT * end / sum(ends)) / (sum(row) + WEIGHT)) for n, end in zip(row, ends, strict=True)])
+    return PairModel(tuple(x + y for random, ordinary in zip(ratios[:len(size)], ratios[len(size):], strict=True) for x, y in zip(random, ordinary, strict=True)))
 
 
 def labelled_strings(documents: DataFrame, most_documents: int = 20_000) -> DataFrame:
