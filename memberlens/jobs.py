@@ -8,6 +8,7 @@ lazy DataFrame. `as_of` defaults to today's date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.plans.report import MembershipReport
@@ -229,26 +230,38 @@ def upgrade_chain_tenure(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
 # ---- jobs that write tables ---------------------------------------------------------------------
 
-def write_monthly_report(spark: SparkSession, tables_dir: str, output_path: str, as_of=None) -> None:
-    """Compute the monthly report and write it to `output_path`, replacing the previous result.
+def write_monthly_report(spark: SparkSession, tables_dir: str, store_root: str | None = None, as_of=None) -> DataFrame:
+    """Write the monthly report to a stored table and return what it then holds, newest month first.
 
-    Rows are range-partitioned on the sort key, so the files hold the report
-    newest month first.
+    The previous result is replaced once the new one is complete, so a failed
+    run leaves it in place. Without a store_root the table gets a new folder
+    under `spark.checkpoint.dir`.
     """
-    monthly_snapshot(spark, tables_dir, as_of).write.mode("overwrite").parquet(output_path)
+    from memberlens.plans.store import ReportStore, new_store_root
 
+    rows = monthly_snapshot(spark, tables_dir, as_of)
+    store = ReportStore(spark, store_root or new_store_root(spark, "monthly-report"))
+    store.commit(rows, run_id="monthly report")
+    return store.read(rows.schema).select(rows.columns).orderBy(F.desc("month_end"), "location_key")
 
-def ingest_memberships(spark: SparkSession, tables_dir: str, accepted_path: str, quarantine_path: str) -> None:
-    """Load memberships by their declared schema and write accepted and quarantined rows apart.
+
+def ingest_memberships(spark: SparkSession, tables_dir: str, accepted_path: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Load memberships by their declared schema, write accepted and quarantined rows apart, and return the latter.
 
     A missing or mistyped column fails the run before anything is written.
+    Without paths, both tables get a new folder under `spark.checkpoint.dir`.
     """
     from memberlens.operators.quality import quarantine_memberships
+    from memberlens.plans.store import new_store_root
 
     t = Tables(spark, tables_dir)
     accepted, quarantined = quarantine_memberships(t["memberships"], t["locations"])
-    accepted.write.mode("overwrite").parquet(accepted_path)
+    root = None if accepted_path and quarantine_path else new_store_root(spark, "memberships")
+    quarantine_path = quarantine_path or f"{root}/quarantine"
+    accepted.write.mode("overwrite").parquet(accepted_path or f"{root}/accepted")
     quarantined.write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.schema(quarantined.schema).parquet(quarantine_path)
 
 
 def refresh_stored_report(spark: SparkSession, tables_dir: str, store_root: str, as_of=None) -> DataFrame:

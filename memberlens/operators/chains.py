@@ -21,8 +21,6 @@ from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import rounded_months
 from memberlens.operators.lifecycle import as_of_column
 
-MAX_ROUNDS = 32
-
 
 def latest_ticket_rows(memberships: DataFrame) -> DataFrame:
     """One row per ticket: the whole row with the greatest load time."""
@@ -72,15 +70,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def chain_roots(tickets: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def chain_roots(tickets: DataFrame, links: DataFrame) -> DataFrame:
     """(ticket_key, root_key) for every ticket, by pointer jumping over predecessor links.
 
     Each round is checkpointed, so the plan stays one join deep whatever the
-    number of rounds; the loop ends as soon as no pointer moves.
+    number of rounds; the loop ends as soon as no pointer moves, which it must, as links never cycle.
     """
     ptr = cut_lineage(tickets.select("ticket_key").join(links, "ticket_key", "left").select(
         "ticket_key", F.coalesce("pred_key", "ticket_key").alias("root_key")))
-    for _ in range(max_rounds):
+    while True:
         step = cut_lineage(
             ptr.alias("a").join(ptr.alias("b"), F.col("a.root_key") == F.col("b.ticket_key"), "left").select(
                 F.col("a.ticket_key").alias("ticket_key"),
@@ -89,18 +87,17 @@ def chain_roots(tickets: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUN
             ))
         ptr = step.select("ticket_key", "root_key")
         if step.where("moved").limit(1).count() == 0:
-            break
-    return ptr
+            return ptr
 
 
-def upgrade_chain_tenure(scoped_memberships: DataFrame, as_of=None,
+def upgrade_chain_tenure(memberships: DataFrame, as_of=None,
                          config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per upgrade chain: its member, first and last ticket, length and whole tenure.
 
     tenure_days runs from the first ticket's join date to the last ticket's
     termination, or to `as_of` while the chain is open.
     """
-    tickets = latest_ticket_rows(scoped_memberships).where(F.col("join_date").isNotNull())
+    tickets = latest_ticket_rows(memberships).where(F.col("join_date").isNotNull())
     roots = chain_roots(tickets, upgrade_links(tickets, config))
     members = tickets.join(roots, "ticket_key")
     last = F.max_by(F.struct("ticket_key", "location_key", "termination_date"),

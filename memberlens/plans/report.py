@@ -408,7 +408,11 @@ class MembershipReport:
     # ---- upgrade chains --------------------------------------------------------------------
     def upgrade_chain_tenure(self) -> DataFrame:
         from memberlens.operators.chains import upgrade_chain_tenure
-        return upgrade_chain_tenure(self.memberships, self.as_of, self.config)
+        # Chains may pass through any park, so memberships are not limited to the report's countries.
+        chains = upgrade_chain_tenure(self.tables["memberships"], self.as_of, self.config)
+        parks = self.tables["locations"].select("location_key", "active_location_key")
+        return chains.join(parks, "location_key", "left").withColumn(
+            "location_key", F.coalesce("active_location_key", "location_key")).select(chains.columns)
 
     # ---- rates -----------------------------------------------------------------------------
     def monthly_churn_rate(self) -> DataFrame:

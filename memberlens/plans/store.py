@@ -16,7 +16,8 @@ restarts never duplicate rows. Readers always see the newest committed version.
 from __future__ import annotations
 
 import hashlib
-import os
+import tempfile
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,16 @@ class ReportStore:
             "inserted long, updated long, deleted long")
         record.coalesce(1).write.mode("append").json(self._commits)
 
+    def finished_runs(self, name: str) -> int:
+        """How many runs of this name were finished."""
+        try:
+            return self.spark.read.schema("name string").json(f"{self.root}/finished").where(F.col("name") == name).count()
+        except AnalysisException:
+            return 0
+
+    def finish_run(self, name: str) -> None:
+        self.spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").json(f"{self.root}/finished")
+
     def commit(self, table: DataFrame, run_id: str = "", months=None) -> int:
         version = self.stage(table)
         self.publish(version, run_id, months)
@@ -157,14 +168,17 @@ def month_backfill(store: ReportStore, report: DataFrame, from_month: date, to_m
 
     Stored rows of other months are untouched. The report's rows for the range
     are computed once and staged; the months are then committed in chunks. A
-    restarted backfill with the same range and report date reuses its staged
-    rows, skips the chunks its earlier run committed and finishes the rest.
+    backfill that was stopped is resumed by the next one with the same range and
+    report date: it reuses the staged rows, skips the committed chunks and
+    finishes the rest. After a finished one, the next starts afresh, so it takes
+    in restated input.
     Returns the stored rows of the range after the run.
     """
     schema = report.schema
     columns = report.columns
     in_range = (F.col("month_end") >= F.lit(from_month)) & (F.col("month_end") <= F.lit(to_month))
-    run_id = _run_id(from_month, to_month, as_of)
+    base_id = _run_id(from_month, to_month, as_of)
+    run_id = f"{base_id}-{store.finished_runs(base_id)}"
     staging = f"{store.root}/staging/run={run_id}"
     if not store.complete(staging):
         report.where(in_range).write.mode("overwrite").parquet(staging)
@@ -187,16 +201,21 @@ def month_backfill(store: ReportStore, report: DataFrame, from_month: date, to_m
         current = store.read(schema)
         merged = fresh if current is None else _ordered(current, columns).where(~in_chunk).unionByName(fresh)
         store.commit(merged, run_id=run_id, months=chunk)
+    store.finish_run(base_id)
     result = store.read(schema)
     if result is None:
         return fresh_all.where(F.lit(False))
     return _ordered(result, columns).where(in_range)
 
 
-def default_store_root(spark: SparkSession, name: str) -> str:
-    """A folder for stored tables under the cluster's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+def new_store_root(spark: SparkSession, name: str) -> str:
+    """A new folder for a stored table under the cluster's shared checkpoint folder.
+
+    Only a local session may lack that setting; it gets a temporary folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise ValueError("spark.checkpoint.dir is not set; pass a shared folder for the stored table")
-    return os.path.join(base, name)
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder, or pass a folder for the stored table")
+        return tempfile.mkdtemp(prefix=f"run-{name}-", dir="/tmp")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -63,11 +63,40 @@ def test_backfill_replaces_only_months_in_range(spark):
     assert _rows(store.read().where("month_end < DATE '2025-02-01'")) == [(date(2025, 1, 28), 1, 1.0, None)]
 
 
-def test_restarted_backfill_skips_committed_months(spark):
+def test_backfill_resumes_after_a_stop_and_then_takes_in_restated_rows(spark, monkeypatch):
     store = _store(spark)
-    fresh = spark.createDataFrame([(date(2025, m, 28), 1, float(m), None) for m in (1, 2, 3)], SCHEMA)
-    month_backfill(store, fresh, date(2025, 1, 1), date(2025, 3, 31), months_per_commit=1)
-    versions = store.current_version()
-    again = month_backfill(store, fresh, date(2025, 1, 1), date(2025, 3, 31), months_per_commit=1)
-    assert store.current_version() == versions
-    assert _rows(again) == _rows(fresh)
+    months = (1, 2, 3)
+    fresh = spark.createDataFrame([(date(2025, m, 28), 1, float(m), None) for m in months], SCHEMA)
+    commit, calls = ReportStore.commit, []
+
+    def stopping(self, *args, **kwargs):
+        if len(calls) == 1:
+            raise RuntimeError("stopped")
+        calls.append(1)
+        return commit(self, *args, **kwargs)
+
+    backfill = lambda rows: month_backfill(store, rows, date(2025, 1, 1), date(2025, 3, 31), months_per_commit=1)
+    monkeypatch.setattr(ReportStore, "commit", stopping)
+    try:
+        backfill(fresh)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(ReportStore, "commit", commit)
+    assert _rows(store.read()) == [(date(2025, 1, 28), 1, 1.0, None)]
+    assert _rows(backfill(fresh)) == _rows(fresh)
+    assert store.current_version() == 2  # the month written before the stop was not written again
+    restated = spark.createDataFrame([(date(2025, m, 28), 1, 99.0, None) for m in months], SCHEMA)
+    assert _rows(backfill(restated)) == _rows(restated)
+
+
+def test_report_and_quarantine_are_written_and_returned(spark):
+    from conftest import AS_OF, data_dir
+
+    from memberlens import jobs
+
+    tables, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-report-", dir="/tmp")
+    written = jobs.write_monthly_report(spark, tables, root, AS_OF)
+    expected = [tuple(r) for r in jobs.monthly_snapshot(spark, tables, AS_OF).collect()]
+    assert [tuple(r) for r in written.collect()] == expected
+    assert ReportStore(spark, root).read().count() == len(expected)
+    assert jobs.ingest_memberships(spark, tables).count() == jobs.memberships_ingest_quarantine(spark, tables).count()
