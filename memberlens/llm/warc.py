@@ -28,6 +28,7 @@ MEMBER = b"\x1f\x8b\x08"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads of fewer bytes are stored each time: a revisit record would save nothing.
 LEAST_BYTES = 100
+PIECE = 1 << 14
 NAME = re.compile(r"<urn:page:(-?\d+)>")
 RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
            "refers_to long, payload binary, file string, gap_start long, gap_end long")
@@ -71,13 +72,16 @@ def parsed(data: bytes, at: int = 0) -> tuple[dict, int] | None:
 
 def at_member(data: bytes, at: int) -> tuple[dict, int] | None:
     """The same for a gzip member; its CRC must hold and the record must fill it."""
-    inflate = zlib.decompressobj(31)
+    inflate, parts, end = zlib.decompressobj(31), [], at
     try:
-        content = inflate.decompress(memoryview(data)[at:])
+        while not inflate.eof and end < len(data):  # in pieces, as what follows the member is copied
+            parts.append(inflate.decompress(data[end:end + PIECE]))
+            end = min(end + PIECE, len(data))
     except zlib.error:
         return None
+    content = b"".join(parts)
     found = parsed(content) if inflate.eof else None
-    return (found[0], len(data) - len(inflate.unused_data)) if found and found[1] == len(content) else None
+    return (found[0], end - len(inflate.unused_data)) if found and found[1] == len(content) else None
 
 
 def salvaged(data: bytes) -> Iterator[dict]:
