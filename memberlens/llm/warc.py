@@ -48,8 +48,8 @@ def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int |
 
 def parsed(data: bytes, at: int = 0) -> tuple[dict, int] | None:
     """The record that starts at a byte of data and the byte after it, or None where there is no sound one."""
-    head_end = data.find(b"\r\n\r\n", at)
-    if not data.startswith(VERSION, at) or head_end < 0:
+    head_end = data.find(b"\r\n\r\n", at) if data.startswith(VERSION, at) else -1
+    if head_end < 0:
         return None
     head = dict(x.split(": ", 1) for x in data[at + len(VERSION):head_end].decode("utf-8", "replace").split("\r\n") if ": " in x)
     name, size = NAME.fullmatch(head.get("WARC-Record-ID", "")), head.get("Content-Length", "")
