@@ -23,6 +23,8 @@ class ReportConfig:
     involuntary_reasons: tuple[str, ...] = ("Payment Issue", "Lapsed")
     # Event label of a reactivation.
     reactivation_label: str = "Reactivated"
+    # Event label of a failed payment.
+    payment_failure_label: str = "Payment Failed"
     # Substring (any letter case) of product name + parent product name marking a parent add-on.
     parent_addon_substring: str = "parent"
     # A member is a minor when min_age < year(join) - year(birth) < max_age_exclusive.

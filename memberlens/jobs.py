@@ -287,3 +287,19 @@ def dues_per_active_member(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churned tickets per spine month over the tickets active at the previous month end."""
     return report(spark, tables_dir).monthly_churn_rate()
+
+
+def like_for_like_dues(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).like_for_like_dues()
+
+
+def cohort_lifetime_dues(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).cohort_lifetime_dues()
+
+
+def payment_failure_outcomes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).payment_failure_outcomes()
+
+
+def churn_risk_scores(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return report(spark, tables_dir, as_of).churn_risk_scores()

@@ -34,49 +34,6 @@ ALL_ACTIVE = 0
 TRAILING_CHURN = 99
 
 
-def distinct_coverage(intervals: DataFrame, group_cols: Sequence[str], entity_col: str,
-                      points: DataFrame) -> DataFrame:
-    """Distinct entities whose intervals cover each point.
-
-    `intervals` has `group_cols`, `entity_col`, `start` and `end` (month indexes;
-    a NULL end is open-ended). `points` has `group_cols` and `idx`. Returns
-    `group_cols`, `idx`, `covering` for every distinct point, 0 where nothing covers it.
-    """
-    group_cols = list(group_cols)
-    end = F.coalesce(F.col("end"), F.lit(INFINITE_MONTH))
-    iv = (
-        intervals.where(F.col(entity_col).isNotNull() & F.col("start").isNotNull())
-        .select(*group_cols, entity_col, F.col("start").cast("int").alias("start"),
-                end.cast("int").alias("end"))
-        .where(F.col("start") < F.col("end"))
-    )
-    earlier = (Window.partitionBy(*group_cols, entity_col).orderBy("start", "end")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        iv.withColumn("prior_end", F.max("end").over(earlier))
-        .withColumn("start", F.greatest(F.col("start"), F.coalesce(F.col("prior_end"), F.col("start"))))
-        .where(F.col("start") < F.col("end"))
-    )
-    deltas = merged.select(
-        *group_cols,
-        F.explode(F.array(
-            F.struct(F.col("start").alias("idx"), F.lit(1).alias("delta")),
-            F.struct(F.col("end").alias("idx"), F.lit(-1).alias("delta")),
-        )).alias("d"),
-    ).select(*group_cols, F.col("d.idx").alias("idx"), F.col("d.delta").alias("delta"), F.lit(0).alias("point"))
-    deltas = deltas.where(F.col("idx") < INFINITE_MONTH)
-    marks = points.select(*group_cols, F.col("idx").cast("int").alias("idx"),
-                          F.lit(0).alias("delta"), F.lit(1).alias("point"))
-    per_month = deltas.unionByName(marks).groupBy(*group_cols, "idx").agg(
-        F.sum("delta").alias("delta"), F.max("point").alias("point"))
-    running = Window.partitionBy(*group_cols).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        per_month.withColumn("covering", F.sum("delta").over(running))
-        .where(F.col("point") == 1)
-        .select(*group_cols, "idx", F.col("covering").cast("long").alias("covering"))
-    )
-
-
 def _band_bounds(config: ReportConfig) -> list[tuple[int, int | None, int | None]]:
     """(band number, lower edge in days or None, upper edge in days or None) of each tenure band."""
     edges = list(config.tenure_edges)
@@ -130,7 +87,7 @@ def ticket_intervals(scoped_memberships: DataFrame, config: ReportConfig = DEFAU
         entries.append(entry(TRAILING_SUMS, month_index(t), window_end, churn,
                              [F.lit(1).cast("long").alias("w_rows"), days.alias("w_days"),
                               F.when(days.isNotNull(), 1).otherwise(0).cast("long").alias("w_days_n")]))
-    cols = ["location_key", "ticket_key", "join_date", "termination_date", "cancel_reason", "cancel_days"]
+    cols = ["location_key", "ticket_key", "join_date", "termination_date"] + ["cancel_reason", "cancel_days"] * trailing_churn
     # Rows without a ticket are never merged, so they are spread by a hash of the row (stable on
     # retry) instead of meeting in one task per park; every ticketed row has spread 0.
     spread = F.when(F.col("ticket_key").isNull(), F.xxhash64(*cols)).otherwise(F.lit(0).cast("long"))
@@ -152,11 +109,12 @@ def band_points(month_points: DataFrame, bands: Sequence[int]) -> DataFrame:
         month_index("month_end").alias("idx"))
 
 
-def _band_sweep(iv: DataFrame, points: DataFrame) -> DataFrame:
+def _band_sweep(iv: DataFrame, points: DataFrame, weighted_rows: bool) -> DataFrame:
     """Per (location_key, band, idx) point: distinct covering tickets and running row weights.
 
     Distinct bands merge each ticket's intervals first; the weighted band adds
-    every row, so a repeated row weighs twice.
+    every row, so a repeated row weighs twice. Without `weighted_rows` there is
+    no weighted band, and the memberships are read once.
     """
     group = ["location_key", "band"]
     end = F.coalesce(F.col("end"), F.lit(INFINITE_MONTH))
@@ -184,11 +142,9 @@ def _band_sweep(iv: DataFrame, points: DataFrame) -> DataFrame:
 
     marks = points.select(*group, F.col("idx").cast("int").alias("idx"), F.lit(0).alias("delta"),
                           *no_weight, F.lit(1).alias("point"))
-    changes = (
-        deltas(merged, True, False)
-        .unionByName(deltas(iv.where(F.col("band") == TRAILING_SUMS), False, True))
-        .unionByName(marks)
-    )
+    changes = deltas(merged, True, False).unionByName(marks)
+    if weighted_rows:
+        changes = changes.unionByName(deltas(iv.where(F.col("band") == TRAILING_SUMS), False, True))
     per_month = changes.groupBy(*group, "idx").agg(
         F.sum("delta").alias("delta"), *[F.sum(w).alias(w) for w in WEIGHTS], F.max("point").alias("point"))
     running = Window.partitionBy(*group).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
@@ -214,7 +170,7 @@ def coverage_by_month(scoped_memberships: DataFrame, month_points: DataFrame,
     if trailing_churn:
         band_ids += [TRAILING_CHURN, TRAILING_SUMS]
     iv = ticket_intervals(scoped_memberships, config, bands, trailing_churn)
-    swept = _band_sweep(iv, band_points(month_points, band_ids))
+    swept = _band_sweep(iv, band_points(month_points, band_ids), trailing_churn)
     names = {ALL_ACTIVE: "active", TRAILING_CHURN: "trailing_churned"}
     cols = [F.max(F.when(F.col("band") == b, F.col("covering"))).alias(names.get(b, f"band_{b}"))
             for b in band_ids if b != TRAILING_SUMS]

@@ -18,16 +18,16 @@ month without rows of that family comes out absent rather than 0.
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import in_exact, month_end, rounded_months
-from memberlens.operators.locations import remap_to_current_location
 
 KEY = ["location_key", "month_end"]
-JOIN, TERMINATION, UPGRADE = 0, 1, 2
+ROLES = JOIN, TERMINATION, UPGRADE = 0, 1, 2
 
 
 def as_of_column(as_of: date | str | Column | None) -> Column:
@@ -47,35 +47,31 @@ def _count_true(flag: str) -> Column:
     return F.count_if(F.col(flag) & F.col("ticket_key").isNotNull())
 
 
-def membership_role_rows(scoped_memberships: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def membership_role_rows(scoped_memberships: DataFrame, config: ReportConfig = DEFAULT_CONFIG,
+                         roles: tuple[int, ...] = ROLES) -> DataFrame:
     """Each scoped membership row once per date role it has, labelled with that date's month.
 
     Roles: joining (join date set), termination (termination date set) and upgrade
-    (reason is the upgrade reason; a NULL upgrade date gives a NULL month).
+    (reason is the upgrade reason; a NULL upgrade date gives a NULL month). With
+    one role, its condition is a plain filter that reaches the scan.
     """
-    m = scoped_memberships
-    roles = F.array(
-        F.struct(F.lit(JOIN).alias("role"), month_end("join_date").alias("month_end"),
-                 F.col("join_date").isNotNull().alias("keep")),
-        F.struct(F.lit(TERMINATION).alias("role"), month_end("termination_date").alias("month_end"),
-                 F.col("termination_date").isNotNull().alias("keep")),
-        F.struct(F.lit(UPGRADE).alias("role"), month_end("upgrade_date").alias("month_end"),
-                 F.coalesce(F.col("cancel_reason") == config.upgrade_reason, F.lit(False)).alias("keep")),
-    )
-    return (
-        m.select("location_key", "ticket_key", "channel", "cancel_reason", "cancel_days",
-                 "termination_date", F.explode(roles).alias("r"))
-        .where(F.col("r.keep"))
-        .select("location_key", F.col("r.month_end").alias("month_end"), "ticket_key",
-                F.col("r.role").alias("role"), "channel", "cancel_reason", "cancel_days",
-                "termination_date")
-    )
-
-
-def membership_month_measures(scoped_memberships: DataFrame,
-                              config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The fused two-stage aggregate behind every per-month flow measure."""
-    rows = membership_role_rows(scoped_memberships, config)
+    has = {JOIN: ("join_date", F.col("join_date").isNotNull()), TERMINATION: ("termination_date", F.col("termination_date").isNotNull()),
+           UPGRADE: ("upgrade_date", F.col("cancel_reason") == config.upgrade_reason)}
+    columns = ["channel", "cancel_reason", "cancel_days", "termination_date"]
+    if len(roles) == 1:
+        day, keep = has[roles[0]]
+        return scoped_memberships.where(keep).select(
+            "location_key", month_end(day).alias("month_end"), "ticket_key", F.lit(roles[0]).alias("role"), *columns)
+    each = F.array(*[F.struct(F.lit(r).alias("role"), month_end(has[r][0]).alias("month_end"),
+                              F.coalesce(has[r][1], F.lit(False)).alias("keep")) for r in roles])
+    return (scoped_memberships.select("location_key", "ticket_key", *columns, F.explode(each).alias("r")).where("r.keep")
+            .select("location_key", "r.month_end", "ticket_key", "r.role", *columns))
+
+
+def membership_month_measures(scoped_memberships: DataFrame, config: ReportConfig = DEFAULT_CONFIG,
+                              roles: tuple[int, ...] = ROLES) -> DataFrame:
+    """The two-stage aggregate behind every per-month flow measure; those of other roles are empty."""
+    rows = membership_role_rows(scoped_memberships, config, roles)
     role = F.col("role")
     reason = F.col("cancel_reason")
     days = F.col("cancel_days")
@@ -132,26 +128,37 @@ def membership_month_measures(scoped_memberships: DataFrame,
 
 
 class MembershipFlows:
-    """Per-month flow measures of scoped memberships, computed by one fused aggregate."""
+    """Per-month flow measures of scoped memberships.
+
+    `measures` holds all of them from one aggregate. A single measure processes
+    only the rows that have its date.
+    """
 
     def __init__(self, scoped_memberships: DataFrame, config: ReportConfig = DEFAULT_CONFIG):
         self.config = config
-        self.measures = membership_month_measures(scoped_memberships, config)
+        self._memberships = scoped_memberships
+
+    @cached_property
+    def measures(self) -> DataFrame:
+        return membership_month_measures(self._memberships, self.config)
+
+    def _of(self, role: int) -> DataFrame:
+        return membership_month_measures(self._memberships, self.config, (role,))
 
     def new_members(self) -> DataFrame:
-        return self.measures.where(F.col("join_rows") > 0).select(
+        return self._of(JOIN).where(F.col("join_rows") > 0).select(
             *KEY, "new_members_total", "new_members_inpark", "new_members_online")
 
     def upgrades(self) -> DataFrame:
-        return self.measures.where(F.col("upgrade_rows") > 0).select(*KEY, "upgrades_total")
+        return self._of(UPGRADE).where(F.col("upgrade_rows") > 0).select(*KEY, "upgrades_total")
 
     def churn(self) -> DataFrame:
-        return self.measures.where(F.col("churn_rows") > 0).select(
+        return self._of(TERMINATION).where(F.col("churn_rows") > 0).select(
             *KEY, "churn_voluntary", "churn_involuntary", "churn_total")
 
     def churn_duration(self) -> DataFrame:
         c = self.config
-        return self.measures.where(F.col("churn_rows") > 0).select(
+        return self._of(TERMINATION).where(F.col("churn_rows") > 0).select(
             *KEY,
             rounded_months("churn_days_sum", "churn_days_n", c.days_per_month_numerator,
                            c.days_per_month_denominator).alias("dur_churn_avg_months"),
@@ -162,7 +169,7 @@ class MembershipFlows:
 
     def churn_summary(self) -> DataFrame:
         c = self.config
-        return self.measures.where(F.col("churn_rows") > 0).select(
+        return self._of(TERMINATION).where(F.col("churn_rows") > 0).select(
             *KEY, "churn_voluntary", "churn_involuntary", "churn_total",
             rounded_months("churn_days_sum", "churn_days_n", c.days_per_month_numerator,
                            c.days_per_month_denominator).alias("dur_churn_avg_months"),
@@ -174,7 +181,7 @@ class MembershipFlows:
     def cohorts(self) -> DataFrame:
         cols = ["retention_cohort_size", "churn_first_month"] + [
             self.config.milestone_column(n) for n in self.config.milestones]
-        return self.measures.where(F.col("cohort_rows") > 0).select(*KEY, *cols)
+        return self._of(JOIN).where(F.col("cohort_rows") > 0).select(*KEY, *cols)
 
 
 def retention_columns(config: ReportConfig = DEFAULT_CONFIG) -> list[str]:
@@ -220,21 +227,6 @@ def cohort_retention_matrix_from(cohorts: DataFrame, as_of=None,
     )
 
 
-def net_member_change_from(spine: DataFrame, new: DataFrame, upgrades: DataFrame,
-                           churn: DataFrame) -> DataFrame:
-    """New members net of upgrades, and net of upgrades and churn, on every spine row; never NULL."""
-    j = (
-        spine.join(new.select(*KEY, "new_members_total"), KEY, "left")
-        .join(upgrades.select(*KEY, "upgrades_total"), KEY, "left")
-        .join(churn.select(*KEY, "churn_total"), KEY, "left")
-    )
-    n = F.coalesce("new_members_total", F.lit(0))
-    u = F.coalesce("upgrades_total", F.lit(0))
-    c = F.coalesce("churn_total", F.lit(0))
-    return j.select(*KEY, (n - u).cast("long").alias("new_members_excl_upgrades"),
-                    (n - u - c).cast("long").alias("members_net_change"))
-
-
 def churn_by_cancel_reason(scoped_memberships: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Terminations per (park, termination month, stored cancel reason) with the reason's class."""
     reason = F.col("cancel_reason")
@@ -251,46 +243,3 @@ def churn_by_cancel_reason(scoped_memberships: DataFrame, config: ReportConfig =
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ticket_key").alias("tickets"))
         .select("location_key", "month_end", "cancel_reason", cls.alias("reason_class"), "rows", "tickets")
     )
-
-
-def new_members_by_channel(memberships: DataFrame, key_map: DataFrame,
-                           config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct new tickets per (park, join month), in total, in-park and online.
-
-    Online is an exact match on the online channels, in-park any other non-NULL
-    channel; a NULL channel counts in the total only. Tickets minted by upgrades
-    count as new.
-    """
-    return MembershipFlows(remap_to_current_location(memberships, key_map), config).new_members()
-
-
-def upgrades(memberships: DataFrame, key_map: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct tickets closed by an upgrade per (park, upgrade month); NULL dates form a NULL month."""
-    return MembershipFlows(remap_to_current_location(memberships, key_map), config).upgrades()
-
-
-def churn_by_reason(memberships: DataFrame, key_map: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Terminations per (park, termination month) without upgrades or NULL reasons.
-
-    Voluntary and involuntary count rows; the total counts distinct tickets.
-    """
-    return MembershipFlows(remap_to_current_location(memberships, key_map), config).churn()
-
-
-def churn_duration(memberships: DataFrame, key_map: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Completed tenure of churned members per (park, termination month).
-
-    Mean of cancel days in months (rounded, ties away from zero) over rows with
-    days, the day sum, and distinct churned tickets including those without days.
-    """
-    return MembershipFlows(remap_to_current_location(memberships, key_map), config).churn_duration()
-
-
-def cohort_retention(memberships: DataFrame, key_map: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Join-month cohorts without upgraded tickets: size, first-month churn and retention milestones.
-
-    A ticket is retained at milestone N when it has a row that is open or lasted
-    more than cycle_days * N days; it is first-month churn when it has a
-    terminated row of at most cycle_days days. No date gate applies.
-    """
-    return MembershipFlows(remap_to_current_location(memberships, key_map), config).cohorts()

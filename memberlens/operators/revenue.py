@@ -1,11 +1,9 @@
 """Revenue measures: the potentials spine and membership dues.
 
-Revenue is the largest fact, so the park-month measures scan it once and
-pre-aggregate it to one row per (raw location, transaction month, booking) with
-every sum they need: potentials and dues by payment-label class. The
-aggregation runs map-side before the shuffle, and every later step (re-keying,
-the booking-channel lookup) works on the aggregated rows. Grip-sock quantities
-per booking read three columns and shuffle only the lines that carry socks.
+Revenue is the largest fact, so each measure reads the columns it needs and
+aggregates them map-side before any shuffle. Dues and the spine leave a few rows
+per park and month. Potentials need the booking's channel, so they keep a row
+per booking. Grip-sock quantities shuffle only the lines that carry socks.
 
 Dimension lookups are reduced to one row per key holding match counts first, so
 a repeated dimension key still multiplies a revenue line exactly as a row join
@@ -14,8 +12,6 @@ would, without joining revenue lines to dimension rows one by one.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,50 +41,32 @@ def addon_product_counts(products: DataFrame, config: ReportConfig = DEFAULT_CON
     )
 
 
-def revenue_booking_months(revenue: DataFrame, payment_labels: DataFrame | None = None,
-                           products: DataFrame | None = None,
-                           config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Revenue pre-aggregated per (raw location_key, month_end, booking_key).
+def revenue_booking_months(revenue: DataFrame) -> DataFrame:
+    """Summed potentials per (raw location_key, month_end, booking_key); NULL if all are NULL."""
+    return (revenue.select("location_key", month_end("record_date").alias("month_end"), "booking_key", "potentials")
+            .groupBy("location_key", "month_end", "booking_key").agg(F.sum("potentials").alias("potentials")))
+
+
+def revenue_months(revenue: DataFrame, payment_labels: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Membership revenue per (raw location_key, month_end) by payment-label class.
 
-    Columns: potentials (sum, NULL if all NULL), line_count, recurring/new/unlabelled
-    amounts (exact whole cents) and line counts (a line counts once per matching label row; a line
-    without a label row or with a NULL label is unlabelled once), the exact total
-    of membership revenue, and addon_qty, the summed positive ticket quantity on
-    grip-sock products. Without `payment_labels` every line is unlabelled; without
-    `products` no line is a grip sock.
+    Amounts are exact whole cents. A line counts once per matching label row; a
+    line without a label row or with a NULL label is unlabelled once.
     """
-    lines = revenue.select("location_key", "record_date", "booking_key", "product_key",
-                           "payment_label_key", "potentials", "ticket_quantity", "membership_revenue")
-    if payment_labels is not None:
-        lines = lines.join(payment_label_classes(payment_labels, config), "payment_label_key", "left")
-    else:
-        lines = lines.withColumn("n_recurring", F.lit(None).cast("long")).withColumn(
-            "n_new", F.lit(None).cast("long")).withColumn("n_unnamed", F.lit(None).cast("long"))
-    if products is not None:
-        lines = lines.join(addon_product_counts(products, config), "product_key", "left")
-    else:
-        lines = lines.withColumn("n_addon", F.lit(0).cast("long"))
-    matched = F.col("n_recurring").isNotNull()
+    lines = revenue.select("location_key", month_end("record_date").alias("month_end"), "payment_label_key", "membership_revenue").join(
+        payment_label_classes(payment_labels, config), "payment_label_key", "left")
     n_rec = F.coalesce(F.col("n_recurring"), F.lit(0))
     n_new = F.coalesce(F.col("n_new"), F.lit(0))
-    n_unl = F.when(matched, F.col("n_unnamed")).otherwise(F.lit(1))
+    n_unl = F.when(F.col("n_recurring").isNotNull(), F.col("n_unnamed")).otherwise(F.lit(1))
     cents = to_cents("membership_revenue")
-    qty = F.col("ticket_quantity")
-    return (
-        lines.withColumn("month_end", month_end("record_date"))
-        .groupBy("location_key", "month_end", "booking_key")
-        .agg(
-            F.sum("potentials").alias("potentials"),
-            F.count(F.lit(1)).alias("line_count"),
-            F.sum(cents).alias("total_cents"),
-            F.sum(F.when(n_rec > 0, cents * n_rec)).alias("recurring_cents"),
-            F.sum(n_rec).alias("recurring_lines"),
-            F.sum(F.when(n_new > 0, cents * n_new)).alias("new_cents"),
-            F.sum(n_new).alias("new_lines"),
-            F.sum(F.when(n_unl > 0, cents * n_unl)).alias("unlabelled_cents"),
-            F.sum(n_unl).alias("unlabelled_lines"),
-            F.sum(F.when(qty > 0, qty * F.coalesce(F.col("n_addon"), F.lit(0)))).alias("addon_qty"),
-        )
+    return lines.groupBy("location_key", "month_end").agg(
+        F.sum(cents).alias("total_cents"),
+        F.sum(F.when(n_rec > 0, cents * n_rec)).alias("recurring_cents"),
+        F.sum(n_rec).alias("recurring_lines"),
+        F.sum(F.when(n_new > 0, cents * n_new)).alias("new_cents"),
+        F.sum(n_new).alias("new_lines"),
+        F.sum(F.when(n_unl > 0, cents * n_unl)).alias("unlabelled_cents"),
+        F.sum(n_unl).alias("unlabelled_lines"),
     )
 
 
@@ -115,14 +93,15 @@ def booking_channel_classes(bookings: DataFrame, config: ReportConfig = DEFAULT_
 
 
 def potentials_from_booking_months(scoped_booking_months: DataFrame, bookings: DataFrame,
-                                   config: ReportConfig = DEFAULT_CONFIG,
-                                   with_dues: bool = False) -> DataFrame:
-    """Potentials per (park, month) split by the booking's channel; see `potentials_by_channel`.
+                                   config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Potentials per (park, transaction month) in total and by the booking's channel.
+
+    Online is an exact match on the online channels; in-park is any other
+    non-NULL channel; a NULL or missing booking counts in the total only.
+    A NULL record date forms a NULL month.
 
     A revenue group matched to k booking rows counts k times, an unmatched one
     once with an unknown channel, exactly as a row-by-row left join would.
-    With `with_dues` the dues components of `dues_from_booking_months` are added
-    from the same aggregation: they do not depend on the booking lookup.
     """
     classes = booking_channel_classes(bookings, config)
     p = F.col("potentials")
@@ -138,13 +117,18 @@ def potentials_from_booking_months(scoped_booking_months: DataFrame, bookings: D
         F.sum(split(n_inpark)).cast("long").alias("potentials_inpark"),
         F.sum(split(n_online)).cast("long").alias("potentials_online"),
     ]
-    if with_dues:
-        aggs += _dues_aggregates()
     return scoped_booking_months.join(classes, "booking_key", "left").groupBy(*KEY).agg(*aggs)
 
 
-def _dues_aggregates() -> list:
-    return [
+def dues_by_month(revenue: DataFrame, key_map: DataFrame, payment_labels: DataFrame,
+                  config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All dues components per (park, month), with line counts to tell absent from zero.
+
+    A label is recurring when its text contains the recurring substring in any
+    case. Lines with a NULL, unknown or unnamed label are in neither dues class.
+    Refunds are negative and net within their own month.
+    """
+    return remap_to_current_location(revenue_months(revenue, payment_labels, config), key_map).groupBy(*KEY).agg(
         from_cents(F.sum("total_cents")).alias("total_revenue"),
         from_cents(F.sum("recurring_cents")).alias("recurring_amount"),
         F.sum("recurring_lines").alias("recurring_lines"),
@@ -152,16 +136,18 @@ def _dues_aggregates() -> list:
         F.sum("new_lines").alias("new_lines"),
         from_cents(F.sum("unlabelled_cents")).alias("unlabelled_amount"),
         F.sum("unlabelled_lines").alias("unlabelled_lines"),
-    ]
+    )
 
 
-def dues_from_booking_months(scoped_booking_months: DataFrame) -> DataFrame:
-    """All dues components per (park, month), with line counts to tell absent from zero."""
-    return scoped_booking_months.groupBy(*KEY).agg(*_dues_aggregates())
+def spine(revenue: DataFrame, key_map: DataFrame) -> DataFrame:
+    """The report's (park, month) rows: any dated revenue line in scope makes its month exist."""
+    months = revenue.where(F.col("record_date").isNotNull()).select(
+        "location_key", month_end("record_date").alias("month_end")).distinct()
+    return remap_to_current_location(months, key_map).distinct()
 
 
 class RevenueMeasures:
-    """The revenue pre-aggregate and the measures derived from it, built once per report."""
+    """The measures of revenue lines for one report. Each aggregates the lines by the keys it needs only."""
 
     def __init__(self, revenue: DataFrame, key_map: DataFrame, bookings: DataFrame,
                  payment_labels: DataFrame, products: DataFrame,
@@ -178,26 +164,17 @@ class RevenueMeasures:
         self._bookings = bookings
         self._payment_labels = payment_labels
         self._products = products
-        self._recorded_before = recorded_before
-
-    @cached_property
-    def scoped(self) -> DataFrame:
-        """The pre-aggregate over lines dated before `recorded_before`, re-keyed to current parks."""
-        dated = self._revenue
-        if self._recorded_before is not None:
-            dated = dated.where(F.col("record_date") < self._recorded_before)
-        return remap_to_current_location(
-            revenue_booking_months(dated, self._payment_labels, config=self.config), self._key_map)
+        self._dated = revenue if recorded_before is None else revenue.where(F.col("record_date") < recorded_before)
 
     def potentials(self) -> DataFrame:
-        return potentials_from_booking_months(self.scoped, self._bookings, self.config)
+        return potentials_from_booking_months(
+            remap_to_current_location(revenue_booking_months(self._dated), self._key_map), self._bookings, self.config)
 
     def dues(self) -> DataFrame:
-        return dues_from_booking_months(self.scoped)
+        return dues_by_month(self._dated, self._key_map, self._payment_labels, self.config)
 
-    def potentials_and_dues(self) -> DataFrame:
-        """Potentials and dues components per (park, month) from one aggregation."""
-        return potentials_from_booking_months(self.scoped, self._bookings, self.config, with_dues=True)
+    def spine(self) -> DataFrame:
+        return spine(self._dated, self._key_map)
 
     def addon_quantity_by_booking(self) -> DataFrame:
         """Grip-sock quantity per booking over all revenue lines, any park or date."""
@@ -223,30 +200,6 @@ def addon_quantity_by_booking(revenue: DataFrame, products: DataFrame,
     )
 
 
-def potentials_by_channel(revenue: DataFrame, key_map: DataFrame, bookings: DataFrame,
-                          config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Potential members per (park, transaction month) in total and by booking channel.
-
-    Its (park, month) rows are the report's spine: any scoped revenue line makes
-    its month exist, whatever its potentials. Online is an exact match on the
-    online channels; in-park is any other non-NULL channel; a NULL or missing
-    booking counts in the total only. A NULL record date forms a NULL month.
-    """
-    scoped = remap_to_current_location(revenue_booking_months(revenue, config=config), key_map)
-    return potentials_from_booking_months(scoped, bookings, config)
-
-
-def spine(potentials: DataFrame) -> DataFrame:
-    """The report's (park, month) rows: potentials keys with a month."""
-    return potentials.where(F.col("month_end").isNotNull()).select(*KEY)
-
-
-def _dues(revenue: DataFrame, key_map: DataFrame, payment_labels: DataFrame,
-          config: ReportConfig) -> DataFrame:
-    booking_months = revenue_booking_months(revenue, payment_labels, config=config)
-    return dues_from_booking_months(remap_to_current_location(booking_months, key_map))
-
-
 def recurring_dues_from(dues: DataFrame) -> DataFrame:
     return dues.where(F.col("recurring_lines") > 0).select(
         *KEY, F.col("recurring_amount").alias("recurring_dues_collected"))
@@ -265,30 +218,6 @@ def dues_summary_from(dues: DataFrame) -> DataFrame:
     )
 
 
-def recurring_dues(revenue: DataFrame, key_map: DataFrame, payment_labels: DataFrame,
-                   config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Membership revenue on recurring-billing labels per (park, transaction month).
-
-    A label is recurring when its text contains the recurring substring in any
-    case. Lines with a NULL, unknown or unnamed label are in neither dues class.
-    Refunds are negative and net within their own month; a month with no
-    recurring line has no row.
-    """
-    return recurring_dues_from(_dues(revenue, key_map, payment_labels, config))
-
-
-def new_dues(revenue: DataFrame, key_map: DataFrame, payment_labels: DataFrame,
-             config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Membership revenue on named, non-recurring labels per (park, transaction month), net of refunds."""
-    return new_dues_from(_dues(revenue, key_map, payment_labels, config))
-
-
-def dues_summary(revenue: DataFrame, key_map: DataFrame, payment_labels: DataFrame,
-                 config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Recurring and new dues side by side; a class without lines in a month is NULL, not 0."""
-    return dues_summary_from(_dues(revenue, key_map, payment_labels, config))
-
-
 def dues_reconciliation(revenue: DataFrame, key_map: DataFrame, payment_labels: DataFrame,
                         config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Total membership revenue per (park, month) split into recurring, new and unlabelled parts.
@@ -296,7 +225,7 @@ def dues_reconciliation(revenue: DataFrame, key_map: DataFrame, payment_labels:
     Each part is 0 when it has no lines, so with unique label keys the parts add
     up to the total.
     """
-    d = _dues(revenue, key_map, payment_labels, config)
+    d = dues_by_month(revenue, key_map, payment_labels, config)
     zero = F.lit(0).cast(_AMOUNT)
     return d.select(
         *KEY,

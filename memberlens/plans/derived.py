@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
-from memberlens.functions import rounded_months
+from memberlens.functions import month_index, rounded_months
 from memberlens.operators.locations import park_hierarchy
 from memberlens.plans.report import MEASURES
 
@@ -111,3 +111,21 @@ def region_monthly_rollup(snapshot: DataFrame, locations: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("parks"),
         *[F.sum(m).cast("double").alias(m) for m in ROLLUP_MEASURES],
     )
+
+
+def like_for_like_dues(dues: DataFrame, locations: DataFrame) -> DataFrame:
+    """Dues of each month against the same month a year earlier, over parks with dues in both.
+
+    dues has a row per park and month. Parks that opened or closed in between are
+    left out of both sides; one without a region counts in the chain only. Growth
+    is NULL unless the earlier dues are above 0.
+    """
+    amounts = {"recurring_dues": "recurring_dues_collected", "new_dues": "new_dues_collected_with_refunds"}
+    zero = F.lit(0).cast("decimal(28,2)")
+    now = dues.select("location_key", "month_end", month_index("month_end").alias("idx"), *[F.coalesce(c, zero).alias(n) for n, c in amounts.items()])
+    before = now.select("location_key", (F.col("idx") + 12).alias("idx"), *[F.col(n).alias(f"prior_{n}") for n in amounts])
+    names = [*amounts, *[f"prior_{n}" for n in amounts]]
+    total = lambda prefix: (F.col(f"{prefix}recurring_dues") + F.col(f"{prefix}new_dues")).cast("double")
+    return _with_levels(now.join(before, ["location_key", "idx"]), locations, chain=True).where("group_name IS NOT NULL").groupBy("level", "group_name", "month_end").agg(
+        F.count(F.lit(1)).alias("comparable_parks"), *[F.sum(n).cast("decimal(38,2)").alias(n) for n in names],
+    ).withColumn("dues_growth", F.when(total("prior_") > 0, F.try_divide(total(""), total("prior_")) - 1))

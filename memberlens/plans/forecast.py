@@ -1,15 +1,14 @@
 """Short-term forecasts of report measures per park from the report's own history.
 
-Each park's last `history_months` finished months are fitted with an ordinary
-least-squares line over the month index (Spark's `regr_slope` and
-`regr_intercept` aggregates, one pass per park), and the line is extended
-`horizon` months past the park's last reported month. This is a baseline trend,
-meant to be compared with the actuals as they arrive.
+All finished months of a park are fitted with an ordinary least-squares line
+over the month index (Spark's `regr_slope` and `regr_intercept` aggregates). The
+mean distance from that line in earlier years is added for each month of the
+year. The sum is extended `horizon` months past the park's last reported month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.functions import month_end_of_index, month_index
@@ -17,33 +16,34 @@ from memberlens.functions import month_end_of_index, month_index
 FORECAST_MEASURES = ("members_active", "dur_churn_l12m_avg_months", "dur_churn_avg_months")
 
 
-def measure_trend_forecast(snapshot: DataFrame, measures=FORECAST_MEASURES, history_months: int = 12,
-                           horizon: int = 3) -> DataFrame:
-    """One row per park and future month: the linear-trend forecast of each measure.
+def measure_trend_forecast(snapshot: DataFrame, measures=FORECAST_MEASURES, horizon: int = 3) -> DataFrame:
+    """One row per park and future month: each measure's trend and season.
 
     Only months with a value take part in a measure's fit; a measure with fewer
-    than two such months is forecast as its last value.
+    than two such months is forecast as its last value. A month of the year has
+    a season from its second year on.
     """
-    hist = snapshot.select("location_key", month_index("month_end").alias("idx"), *measures)
-    recent = Window.partitionBy("location_key").orderBy(F.col("idx").desc())
-    hist = hist.withColumn("age", F.row_number().over(recent)).where(F.col("age") <= history_months)
+    hist = snapshot.select("location_key", month_index("month_end").alias("idx"), *[F.col(m).cast("double").alias(m) for m in measures])
+    x = F.col("idx").cast("double")
     aggs = [F.max("idx").alias("last_idx"), F.count(F.lit(1)).alias("history_months")]
     for m in measures:
-        y = F.col(m).cast("double")
-        x = F.col("idx").cast("double")
-        aggs += [F.regr_slope(y, x).alias(f"{m}__slope"), F.regr_intercept(y, x).alias(f"{m}__intercept"),
-                 F.max_by(y, F.when(y.isNotNull(), x)).alias(f"{m}__last")]
+        aggs += [F.regr_slope(m, x).alias(f"{m}__slope"), F.regr_intercept(m, x).alias(f"{m}__intercept"),
+                 F.max_by(m, F.when(F.col(m).isNotNull(), x)).alias(f"{m}__last")]
     fits = hist.groupBy("location_key").agg(*aggs)
-    future = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    t = (F.col("last_idx") + F.col("horizon")).cast("double")
+
+    def trend(m: str):
+        return F.col(f"{m}__intercept") + F.col(f"{m}__slope") * x
+
+    seasons = hist.join(fits, "location_key").groupBy("location_key", (F.col("idx") % 12).alias("month")).agg(
+        *[F.when(F.count(m) >= 2, F.avg(F.col(m) - trend(m))).alias(f"{m}__season") for m in measures])
+    future = (fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+              .withColumn("idx", F.col("last_idx") + F.col("horizon")).withColumn("month", F.col("idx") % 12)
+              .join(seasons, ["location_key", "month"], "left"))
     cols = []
     for m in measures:
-        trend = F.col(f"{m}__intercept") + F.col(f"{m}__slope") * t
-        value = F.coalesce(trend, F.col(f"{m}__last"))
+        value = F.coalesce(trend(m) + F.coalesce(f"{m}__season", F.lit(0.0)), F.col(f"{m}__last"))
         if m == "members_active":
-            value = F.greatest(value, F.lit(0.0))
+            value = F.when(value.isNotNull(), F.greatest(value, F.lit(0.0)))
         cols.append(value.alias(f"{m}_forecast"))
-    return future.select(
-        "location_key", month_end_of_index(F.col("last_idx") + F.col("horizon")).alias("month_end"),
-        F.col("horizon").cast("int").alias("horizon"), F.col("history_months").cast("long").alias("history_months"),
-        *cols)
+    return future.select("location_key", month_end_of_index("idx").alias("month_end"), F.col("horizon").cast("int").alias("horizon"),
+                         F.col("history_months").cast("long").alias("history_months"), *cols)

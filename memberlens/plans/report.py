@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import month_end_of_index, month_index, rounded_months
-from memberlens.operators import addons, events, intervals, lifecycle, revenue, surveys
+from memberlens.operators import addons, events, intervals, lifecycle, outlook, revenue, surveys
 from memberlens.operators.lifecycle import as_of_column
 from memberlens.operators.locations import location_key_map, remap_to_current_location, revenue_month_labels
 from memberlens.sources import Tables
@@ -88,7 +88,7 @@ class MembershipReport:
 
     @cached_property
     def _spine(self) -> DataFrame:
-        return revenue.spine(self._potentials)
+        return self.revenue_measures.spine()
 
     @cached_property
     def _dues(self) -> DataFrame:
@@ -169,8 +169,14 @@ class MembershipReport:
         return lifecycle.cohort_retention_matrix_from(self.flows.cohorts(), self.as_of, self.config)
 
     def net_member_change(self) -> DataFrame:
-        return lifecycle.net_member_change_from(self._spine, self.flows.new_members(),
-                                                self.flows.upgrades(), self.flows.churn())
+        """New members net of upgrades, and net of upgrades and churn, on every spine row; never NULL."""
+        return self._net_flows(self._spine.join(self.flows.measures, KEY, "left")).select(
+            *KEY, "new_members_excl_upgrades", "members_net_change")
+
+    @staticmethod
+    def _net_flows(flows: DataFrame) -> DataFrame:
+        n, u, c = (F.coalesce(x, F.lit(0)) for x in ("new_members_total", "upgrades_total", "churn_total"))
+        return flows.withColumns({"new_members_excl_upgrades": (n - u).cast("long"), "members_net_change": (n - u - c).cast("long")})
 
     def reactivations(self) -> DataFrame:
         return events.reactivations_from(self.events, self.tables["event_types"], self.config)
@@ -188,13 +194,9 @@ class MembershipReport:
               for c in ("churn_voluntary", "churn_involuntary", "churn_total")],
         )
         j = self._spine.join(flows, KEY, "left").join(self.reactivations(), KEY, "left")
-        n = F.coalesce("new_members_total", F.lit(0))
-        u = F.coalesce("upgrades_total", F.lit(0))
-        c = F.coalesce("churn_total", F.lit(0))
-        return j.select(
+        return self._net_flows(j).select(
             *KEY, "new_members_total", "upgrades_total", "members_reactivated", "churn_voluntary",
-            "churn_involuntary", "churn_total", (n - u).cast("long").alias("new_members_excl_upgrades"),
-            (n - u - c).cast("long").alias("members_net_change"))
+            "churn_involuntary", "churn_total", "new_members_excl_upgrades", "members_net_change")
 
     # ---- add-ons and surveys ---------------------------------------------------------------
     def parent_addons(self) -> DataFrame:
@@ -316,7 +318,7 @@ class MembershipReport:
         # first day of as_of's month; filtering the stored date lets the scan skip the rest.
         finished = revenue.RevenueMeasures(t["revenue"], self.key_map, t["bookings"], t["payment_labels"],
                                            t["products"], c, recorded_before=F.trunc(today, "month"))
-        base = finished.potentials_and_dues().where(F.col("month_end").isNotNull())
+        base = finished.potentials().where(F.col("month_end").isNotNull()).join(finished.dues(), KEY, "left")
         # Coverage is evaluated on every calendar month the memberships span (a park-month grid, far
         # smaller than the facts), so this branch needs no second pass over revenue; the left join
         # below keeps the spine months.
@@ -362,9 +364,9 @@ class MembershipReport:
         from memberlens.plans.derived import region_monthly_rollup
         return region_monthly_rollup(self.snapshot_rows(), self.tables["locations"])
 
-    def active_members_forecast(self, history_months: int = 12, horizon: int = 3) -> DataFrame:
+    def active_members_forecast(self, horizon: int = 3) -> DataFrame:
         from memberlens.plans.forecast import measure_trend_forecast
-        return measure_trend_forecast(self.snapshot_rows(), history_months=history_months, horizon=horizon)
+        return measure_trend_forecast(self.snapshot_rows(), horizon=horizon)
 
     # ---- input quality -----------------------------------------------------------------------
     def duplicate_ticket_report(self) -> DataFrame:
@@ -453,3 +455,20 @@ class MembershipReport:
             F.try_divide(F.col("recurring_dues_collected").cast("double"), active).alias("recurring_dues_per_active"),
             F.try_divide(F.col("new_dues_collected_with_refunds").cast("double"), active).alias("new_dues_per_active"),
         )
+
+    def like_for_like_dues(self) -> DataFrame:
+        from memberlens.plans.derived import like_for_like_dues
+        finished = self.dues_summary().where(F.col("month_end") < as_of_column(self.as_of))
+        return like_for_like_dues(finished, self.tables["locations"])
+
+    def cohort_lifetime_dues(self) -> DataFrame:
+        lines = self.tables["revenue"].select("location_key", "booking_key", "record_date", "membership_revenue")
+        return outlook.cohort_lifetime_dues(self.memberships, remap_to_current_location(lines, self.key_map), self.as_of)
+
+    # ---- members at risk -------------------------------------------------------------------
+    def payment_failure_outcomes(self) -> DataFrame:
+        t = self.tables
+        return outlook.payment_failure_outcomes(self.events, t["event_types"], t["memberships"], self.as_of, self.config)
+
+    def churn_risk_scores(self) -> DataFrame:
+        return outlook.churn_risk_scores(self.memberships, self.tables["membership_events"], self.as_of, self.config)

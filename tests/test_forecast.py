@@ -18,11 +18,11 @@ def _month_end(idx: int) -> date:
     return date(y, m + 1, calendar.monthrange(y, m + 1)[1])
 
 
-def _expected(rows, history_months, horizon):
-    """Per park: fit the newest `history_months` months by numpy's least squares, extend `horizon` months."""
+def _expected(rows, horizon):
+    """Per park: fit all months by numpy's least squares, add the season, extend `horizon` months."""
     out = {}
     for park in {r[0] for r in rows}:
-        hist = sorted((r for r in rows if r[0] == park), key=lambda r: -r[1])[:history_months]
+        hist = sorted((r for r in rows if r[0] == park), key=lambda r: -r[1])
         last_idx = hist[0][1]
         for h in range(1, horizon + 1):
             values = []
@@ -31,7 +31,8 @@ def _expected(rows, history_months, horizon):
                 xs = {x for x, _ in pts}
                 if len(xs) >= 2:
                     slope, intercept = np.polyfit([float(x) for x, _ in pts], [float(y) for _, y in pts], 1)
-                    v = intercept + slope * (last_idx + h)
+                    season = [y - intercept - slope * x for x, y in pts if (last_idx + h - x) % 12 == 0]
+                    v = intercept + slope * (last_idx + h) + (np.mean(season) if len(season) > 1 else 0)
                 elif pts:
                     v = float(max(pts)[1])
                 else:
@@ -46,9 +47,9 @@ def _expected(rows, history_months, horizon):
 def test_forecast_matches_least_squares(spark):
     base = 2024 * 12
     rows = []
-    # Made-up report rows: a long park (only its newest 12 months fit), a park with gaps and a
+    # Made-up report rows: a long park (whose months of the year repeat), a park with gaps and a
     # NULL measure, a park with one month, and a park whose trend falls below zero.
-    for i in range(15):
+    for i in range(26):
         rows.append((1, base + i, 100 + 3 * i + (i % 4), 1.5 + 0.1 * (i % 3)))
     for i in (0, 2, 3, 7):
         rows.append((2, base + i, 40 - i, None if i == 3 else 2.0 + i))
@@ -58,8 +59,8 @@ def test_forecast_matches_least_squares(spark):
     snapshot = spark.createDataFrame(
         [(park, _month_end(idx), float(a), d) for park, idx, a, d in rows],
         "location_key long, month_end date, members_active double, dur_churn_avg_months double")
-    got = measure_trend_forecast(snapshot, measures=MEASURES, history_months=12, horizon=3).collect()
-    expected = _expected(rows, 12, 3)
+    got = measure_trend_forecast(snapshot, measures=MEASURES, horizon=3).collect()
+    expected = _expected(rows, 3)
     assert len(got) == len(expected) == 4 * 3
     for r in got:
         want = expected[(r["location_key"], r["month_end"])]

@@ -39,7 +39,18 @@ def test_revenue_scan_is_pruned_and_snapshot_reads_no_unused_columns(spark):
             assert unused not in s
 
 
-def test_closed_month_filter_reaches_the_revenue_scan(spark):
-    df = jobs.recurring_dues(spark, data_dir("sf0.001")).where("month_end >= DATE '2025-01-31'")
-    plan = _plan(df)
-    assert "PushedFilters" in plan
+def test_snapshot_reads_no_revenue_of_unfinished_months(spark):
+    plan = _plan(jobs.monthly_snapshot(spark, data_dir("sf0.001"), as_of="2025-03-10"))
+    assert "LessThan(record_date,2025-03-01)" in plan
+
+
+@pytest.mark.parametrize("name", ["dues_summary", "active_members"])
+def test_dues_and_spine_shuffle_no_bookings(spark, name):
+    exchanges = [x for x in _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))).split("\n") if "Exchange" in x]
+    assert exchanges and not any("booking_key" in x for x in exchanges)
+
+
+def test_single_measures_read_only_their_rows(spark):
+    assert "EqualTo(cancel_reason,Upgraded)" in _plan(jobs.upgrades(spark, data_dir("sf0.001")))
+    plan = _plan(jobs.active_members(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"FileScan parquet [^\n]*ticket_key", plan)) == 1

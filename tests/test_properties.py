@@ -9,26 +9,25 @@ from builder import make_tables, monthly_revenue, ticket
 from pyspark.sql import functions as F
 
 from memberlens.functions import month_index
-from memberlens.operators.intervals import distinct_coverage
 from memberlens.plans.report import MembershipReport
 
 
-def test_sweep_counts_distinct_entities_like_brute_force(spark):
+def test_active_members_are_counted_like_brute_force(spark):
     rng = random.Random(7)
-    rows = []
+    tickets = []
     for _ in range(400):
-        g, e = rng.randrange(3), rng.randrange(60)
-        s = rng.randrange(0, 30)
-        end = None if rng.random() < 0.2 else s + rng.randrange(-2, 15)
-        rows.append((g, e, s, end))
-    rows += rows[:40]
-    iv = spark.createDataFrame(rows, "g long, e long, start int, end int")
-    pts = spark.createDataFrame([(g, i) for g in range(3) for i in range(-1, 40)], "g long, idx int")
-    got = {(r["g"], r["idx"]): r["covering"] for r in distinct_coverage(iv, ["g"], "e", pts).collect()}
-    for g in range(3):
-        for i in range(-1, 40):
-            want = len({e for gg, e, s, end in rows if gg == g and s <= i and (end is None or i < end)})
-            assert got[(g, i)] == want, (g, i)
+        join = date(2024, 1, 1) + timedelta(days=rng.randrange(700))
+        end = None if rng.random() < 0.2 else join + timedelta(days=rng.randrange(-20, 400))
+        tickets.append(ticket(rng.randrange(150), join, location=1 + rng.randrange(2), termination_date=end))
+    tickets += tickets[:40]
+    locations = [{"location_key": k, "active_location_key": k} for k in (1, 2)]
+    revenue = [r for k in (1, 2) for y in (2024, 2025) for r in monthly_revenue(k, y, start_key=100 * k + y)]
+    report = MembershipReport(make_tables(spark, locations=locations, memberships=tickets, revenue=revenue))
+    got = {(r["location_key"], r["month_end"]): r["members_active"] for r in report.active_members().collect()}
+    ends = [date(y + m // 12, m % 12 + 1, 1) - timedelta(days=1) for y in (2024, 2025) for m in range(1, 13)]
+    want = {(k, e): len({t["ticket_key"] for t in tickets if t["location_key"] == k and t["join_date"] <= e
+                         and (t["termination_date"] is None or t["termination_date"] > e)}) for k in (1, 2) for e in ends}
+    assert got == {key: n for key, n in want.items() if n}
 
 
 def test_active_members_do_not_depend_on_partitioning_or_row_order(spark):
