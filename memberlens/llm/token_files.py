@@ -128,11 +128,14 @@ class CachedTokenizer:
     """Ids of whole texts by a byte-level BPE of the tokenizers library.
 
     Such a tokenizer splits a text before each word and encodes each part by
-    itself, so parts met before are looked up. A text with white space outside
-    ASCII is encoded as a whole, since its parts may be split otherwise.
+    itself, so parts met before are looked up. It also splits between letters and
+    the punctuation after them. A text with white space outside ASCII is encoded
+    as a whole, since its parts may be split otherwise.
+
+    Parts not met again while `KEPT` others were are forgotten.
     """
 
-    PART = re.compile(r" ?\S+|\s+(?!\S)|\s+", re.ASCII)
+    PART = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\s.,;:!?)])| ?\S+|\s+(?!\S)|\s+", re.ASCII)
     RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
     KEPT = 500_000
 
@@ -142,12 +145,16 @@ class CachedTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}  # ids as little-endian unsigned 32-bit integers
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         parts = [[t] if self.RARE_SPACE.search(t) else self.PART.findall(t) for t in texts]
         if len(self.known) > self.KEPT:
-            self.known.clear()
-        new = list(set(chain.from_iterable(parts)).difference(self.known))
+            self.older, self.known = self.known, {}
+        new = set(chain.from_iterable(parts)).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        new = list(new - again)
         self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
         look = self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, p)), "<u4") for p in parts]
