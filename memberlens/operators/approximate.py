@@ -15,41 +15,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
-from memberlens.functions import INFINITE_MONTH, in_exact, month_end, month_end_of_index, month_index
+from memberlens.functions import in_exact, month_end, month_end_of_index, month_index
 
 KEY = ["location_key", "month_end"]
 LG_CONFIG_K = 14
+# Month indexes are below 2**15 until the year 2730.
+LEVELS = 16
+END = 2**(LEVELS - 1)
 
 
 def _estimate(sketch: str) -> F.Column:
     return F.hll_sketch_estimate(F.col(sketch)).cast("double")
 
 
+def _blocks(start: str, end: str) -> F.Column:
+    """The blocks (level, block) that together cover the months [start, end) exactly once.
+
+    Block b of level v holds the months b * 2**v to (b + 1) * 2**v - 1. Each
+    level has at most two of the blocks: one at the start, one at the end.
+    """
+    def level(v: int) -> F.Column:
+        low, high = F.ceil(F.col(start) / 2**v), F.floor(F.col(end) / 2**v)
+        at = lambda block, odd: F.when((low < high) & (odd % 2 == 1), F.struct(F.lit(v).alias("level"), block.alias("block")))
+        return F.array(at(low, low), at(high - 1, high))
+
+    return F.array_compact(F.flatten(F.array(*[level(v) for v in range(LEVELS)])))
+
+
 def approx_active_members(scoped_memberships: DataFrame, spine: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
-    """Active members per spine month end, estimated from sketches per (park, join month, end month).
+    """Active members per spine month end, estimated from sketches per park and block of months.
 
-    A ticket row is active in months [join month, termination month). Tickets
-    are sketched once per cell of equal (join month, termination month); a
-    month's estimate is the union of the cells whose range contains it. The
-    cells of a park number at most months squared, however many tickets the
-    park has, so the union step is independent of ticket volume.
+    A ticket row is active in months [join month, termination month), which a
+    few blocks of 1, 2, 4, ... months cover. Tickets are sketched once per
+    block, and a month's estimate is the union of the blocks that hold it, one
+    of each size. So a park has about two sketches per month, and joins them by
+    equal keys, however many tickets it has.
     """
     rows = scoped_memberships.where(F.col("join_date").isNotNull() & F.col("ticket_key").isNotNull())
-    cells = (
+    sketches = (
         rows.select("location_key", month_index("join_date").alias("start"),
-                    F.coalesce(month_index("termination_date"), F.lit(INFINITE_MONTH)).alias("end"), "ticket_key")
+                    F.least(F.coalesce(month_index("termination_date"), F.lit(END)), F.lit(END)).alias("end"), "ticket_key")
         .where(F.col("start") < F.col("end"))
-        .groupBy("location_key", "start", "end")
+        .select("location_key", "ticket_key", F.explode(_blocks("start", "end")).alias("b"))
+        .groupBy("location_key", "b.level", "b.block")
         .agg(F.hll_sketch_agg("ticket_key", lg_config_k).alias("sketch"))
     )
-    points = spine.where(F.col("month_end").isNotNull()).select(
-        "location_key", "month_end", month_index("month_end").alias("idx"))
-    covered = points.join(
-        cells, (points["location_key"] == cells["location_key"]) & (cells["start"] <= points["idx"])
-        & (points["idx"] < cells["end"]), "inner",
-    ).select(points["location_key"], "month_end", "sketch")
-    return covered.groupBy(*KEY).agg(F.hll_union_agg("sketch", True).alias("u")).select(
-        *KEY, _estimate("u").alias("members_active_approx"))
+    levels = F.array(*[F.struct(F.lit(v).alias("level"), F.floor(month_index("month_end") / 2**v).alias("block"))
+                       for v in range(LEVELS)])
+    points = spine.where(F.col("month_end").isNotNull()).select(*KEY, F.explode(levels).alias("b")).select(*KEY, "b.*")
+    return (points.join(sketches, ["location_key", "level", "block"])
+            .groupBy(*KEY).agg(F.hll_union_agg("sketch", True).alias("u"))
+            .select(*KEY, _estimate("u").alias("members_active_approx")))
 
 
 def approx_new_members(scoped_memberships: DataFrame, config: ReportConfig = DEFAULT_CONFIG,

@@ -113,10 +113,19 @@ def late_row_report(memberships: DataFrame, revenue: DataFrame, membership_event
     )
 
 
+def _row_digest(df: DataFrame) -> F.Column:
+    """A SHA-256 digest of a whole row, the same only for equal rows: each value goes in with its length, NULL as a dash."""
+    texts = [F.col(c).cast("string") for c in df.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def _table_checks(name: str, df: DataFrame) -> DataFrame:
-    """null_key, repeated_key and repeated_row counts of one table, with its row count."""
+    """null_key, repeated_key and repeated_row counts of one table, with its row count.
+
+    Rows are compared by digests, so that no shuffle carries whole rows.
+    """
     key = df.columns[0]
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = df.select(key, _row_digest(df).alias("digest")).groupBy(key, "digest").agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("copies").alias("n"), F.sum(F.col("copies") - 1).alias("extra"))
     k = F.col(key)

@@ -68,30 +68,13 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-# Datasets already checked in this process, keyed by path and exact file list: a rewritten
-# dataset has other files, so it is checked again.
-_CHECKED: dict[tuple[str, tuple[str, ...]], bool] = {}
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table stored as Parquet under `base`, checked against its declared schema.
 
-    The stored schema is inferred and checked once per dataset version; later
-    reads use the declared schema directly, which skips footer inference.
-    Columns stored with a compatible but different type are cast.
+    Spark infers the stored schema from one file's footer. Columns stored with a
+    compatible but different type are cast.
     """
-    path = table_path(base, name)
-    declared = SCHEMAS[name]
-    fast = spark.read.schema(declared).parquet(path)
-    key = (path, tuple(sorted(fast.inputFiles())))
-    exact = _CHECKED.get(key)
-    if exact is None:
-        stored = spark.read.parquet(path).schema
-        check_schema(name, stored, declared)
-        by_name = {f.name: f.dataType for f in stored.fields}
-        exact = all(by_name[f.name] == f.dataType for f in declared.fields)
-        _CHECKED[key] = exact
-    return fast if exact else conform(spark.read.parquet(path), name)
+    return conform(spark.read.parquet(table_path(base, name)), name)
 
 
 class Tables(Mapping[str, DataFrame]):

@@ -6,6 +6,7 @@ import pytest
 from conftest import AS_OF, data_dir
 
 from memberlens import jobs
+from memberlens.operators.approximate import _blocks
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,14 @@ def test_active_members(report):
     assert all(_within(approx[k], exact[k]) for k in exact)
 
 
+def test_blocks_cover_each_month_once(spark):
+    ranges = [(0, 1), (5, 6), (3, 17), (24300, 24301), (24299, 24377), (24301, 32768), (7, 7)]
+    df = spark.createDataFrame(ranges, "start int, end int").select("start", "end", _blocks("start", "end").alias("b"))
+    for r in df.collect():
+        months = [m for x in r["b"] for m in range(x["block"] << x["level"], (x["block"] + 1) << x["level"])]
+        assert sorted(months) == list(range(r["start"], r["end"]))
+
+
 def test_new_members(report):
     exact = {(r[0], r[1]): r[2:] for r in report.new_members_by_channel().collect()}
     approx = {(r[0], r[1]): r[2:] for r in report.approx_new_members().collect()}

@@ -55,6 +55,16 @@ def test_quality_checks_have_a_fixed_row_set(spark):
     assert len({(r[0], r[1], r[2]) for r in rows}) == len(rows)
 
 
+def test_quality_checks_count_null_and_repeated_keys_and_repeated_rows(spark):
+    from memberlens.operators.quality import _table_checks
+
+    df = spark.createDataFrame(
+        [(1, "a", None), (1, "a", None), (1, None, "a"), (2, "a1:b", ""), (2, "a", "1:b"), (3, "x", "y"), (None, "x", "y"),
+         (None, "x", "y")], "k long, a string, b string")
+    found = {r["check_name"]: (r["column_name"], r["failing_rows"], r["total_rows"]) for r in _table_checks("t", df).collect()}
+    assert found == {"null_key": ("k", 2, 8), "repeated_key": ("k", 5, 8), "repeated_row": ("*", 2, 8)}
+
+
 def test_validate_reports_every_mismatched_table(spark):
     from memberlens.sources import Tables
     from memberlens.sources.schemas import SCHEMAS
