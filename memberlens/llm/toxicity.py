@@ -176,8 +176,8 @@ def fit(labelled: DataFrame, most_rows: int = 10_000, least_weight: float = 2.5)
     totals = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     toxic, clean = totals.toxic, totals.n - totals.toxic
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
-    uses = rows.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.arrays_zip(
-        F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word")))).alias("use")).select("toxic", "use.*")
+    uses = rows.select("toxic", words.alias("words")).select("toxic", F.explode(F.arrays_zip(
+        F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"))).alias("use")).select("toxic", "use.*")
     counts = stored(
         uses.where(F.length("word") > 2).groupBy("word", "before").agg(F.max("toxic").alias("t"), F.max(1 - F.col("toxic")).alias("c"))
         .groupBy("word").agg(F.sum("t").alias("t"), F.sum("c").alias("c")), "word-uses")
