@@ -16,7 +16,8 @@ from memberlens.llm.scratch import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the folder's labels takes for toxic."""
-    model = toxicity.fit(toxicity.labelled_documents(docs, table(spark, sf_dir, "labels")))
+    labels = table(spark, sf_dir, "labels")
+    model = toxicity.fit(toxicity.labelled_documents(docs, labels), documents=docs, labels=labels)
     return docs.where(model.score(F.col("text")) < TOXIC)
 
 

@@ -71,7 +71,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for each document. A third of all doc_ids, by a hash, is held out from learning."""
     documents = table(spark, tables, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = toxicity.fit(toxicity.labelled_documents(documents, table(spark, tables, "labels"), ~held_out))
+    labels = table(spark, tables, "labels").where(~held_out)
+    model = toxicity.fit(toxicity.labelled_documents(documents, labels), documents=documents, labels=labels)
     return documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC).cast("int"))
 

@@ -34,10 +34,16 @@ OPENING, CLOSING = re.compile(r"(?:^|\s)[\"'“‘«„][^\"”’»“]*$"), re
 QUOTED, DIRECT, MISSPELLED = 0.3, 1.3, 0.6
 
 
+def edits_allowed(term: str) -> int:
+    """One edit from four letters on, two from twelve; none for a term that ends in *."""
+    return 0 if term.endswith("*") else (len(term) >= 4) + (len(term) >= 12)
+
+
 class Matcher:
-    """Finds the lexicon's terms within an edit distance: one edit from six letters on, two from twelve.
+    """Finds the lexicon's terms within an edit distance, where two swapped neighbours are one edit.
 
     A term that ends in * also matches words that go on after it, and is never matched with edits.
+    A place in the trie is (node, letter): the letter of a swap that is still to come, or "".
     """
 
     def __init__(self, weights: dict[str, float], spelled_right: frozenset[str] = frozenset()):
@@ -48,7 +54,7 @@ class Matcher:
         self.edits = [0]  # the most edits that any term below a node allows
         for term in weights:
             node, letters = 0, term.removesuffix("*")
-            allowed = 0 if term.endswith("*") else (len(letters) >= 6) + (len(letters) >= 12)
+            allowed = edits_allowed(term)
             self.edits[0] = max(self.edits[0], allowed)
             for letter in letters:
                 if letter not in self.trie[node]:
@@ -61,17 +67,18 @@ class Matcher:
                 self.edits[node] = max(self.edits[node], allowed)
             (self.stem if term.endswith("*") else self.term)[node] = term
         self.states: dict[frozenset, State] = {}
-        self.start = self.state({(0, 0)})
+        self.start = self.state({(0, "", 0)})
 
-    def state(self, places: set[tuple[int, int]]) -> State:
-        """The state for these (trie node, edits) pairs, to which skipped letters of terms are added."""
-        best: dict[int, int] = {}
+    def state(self, places: set[tuple[int, str, int]]) -> State:
+        """The state for these places with their edits, to which skipped letters of terms are added."""
+        best: dict[tuple[int, str], int] = {}
         todo = list(places)
         while todo:
-            node, edits = todo.pop()
-            if edits <= self.edits[node] and edits < best.get(node, 9):
-                best[node] = edits
-                todo += [(n, edits + 1) for n in self.trie[node].values()]
+            node, awaited, edits = todo.pop()
+            if edits <= self.edits[node] and edits < best.get((node, awaited), 9):
+                best[node, awaited] = edits
+                if not awaited:
+                    todo += [(n, "", edits + 1) for n in self.trie[node].values()]
         key = frozenset(best.items())
         if key not in self.states:
             self.states[key] = State(self, best)
@@ -86,7 +93,7 @@ class Matcher:
             if not state.places:
                 break
         found = state.found
-        if found and found[1] and word in self.spelled_right:
+        if found and found[1] and (stem or word in self.spelled_right):
             found = None
         return found or (stem and (stem, 0))
 
@@ -94,19 +101,24 @@ class Matcher:
 class State(dict):
     """A state of the joint automaton: letters to states, filled when a letter is first met."""
 
-    def __init__(self, matcher: Matcher, places: dict[int, int]):
+    def __init__(self, matcher: Matcher, places: dict[tuple[int, str], int]):
         super().__init__()
         self.matcher, self.places = matcher, places
-        ends = [(edits, matcher.term[n]) for n, edits in places.items()
-                if matcher.term[n] and edits <= (len(matcher.term[n]) >= 6) + (len(matcher.term[n]) >= 12)]
+        ends = [(edits, matcher.term[n]) for (n, awaited), edits in places.items()
+                if not awaited and matcher.term[n] and edits <= edits_allowed(matcher.term[n])]
         self.found = min(ends)[::-1] if ends else None
-        self.stem = next((matcher.stem[n] for n, edits in places.items() if matcher.stem[n] and not edits), None)
+        self.stem = next((matcher.stem[n] for (n, _), edits in places.items() if matcher.stem[n] and not edits), None)
 
     def __missing__(self, letter: str) -> State:
         trie, following = self.matcher.trie, set()
-        for node, edits in self.places.items():
-            following.add((node, edits + 1))  # an extra letter
-            following |= {(n, edits + (x != letter)) for x, n in trie[node].items()}
+        for (node, awaited), edits in self.places.items():
+            if awaited:
+                if awaited == letter:
+                    following.add((node, "", edits))
+                continue
+            following.add((node, "", edits + 1))  # an extra letter
+            following |= {(n, "", edits + (x != letter)) for x, n in trie[node].items()}
+            following |= {(trie[n][letter], x, edits + 1) for x, n in trie[node].items() if x != letter and letter in trie[n]}
         self[letter] = self.matcher.state(following)
         return self[letter]
 
@@ -159,15 +171,18 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(F.lit(self.slope) * self.evidence_of(text) + F.lit(self.bias))))
 
 
-def fit(labelled: DataFrame, most_rows: int = 10_000, least_weight: float = 2.5) -> ToxicityModel:
+def fit(labelled: DataFrame, most_rows: int = 10_000, least_weight: float = 2.5,
+        documents: DataFrame | None = None, labels: DataFrame | None = None) -> ToxicityModel:
     """A model of labelled documents (text, toxic).
 
     It learns from most_rows of them at most, chosen by a hash of the text; a
     bound on what fitting costs, not on what is scored. A term is counted once
     for each different word before it, so that copies of a text count once. It
     needs a log-odds weight of least_weight and more toxic uses than chance
-    gives to any word. Rows without a label are left out. Without toxic rows
-    the lexicon is empty and all scores are low.
+    gives to any word. Rows without a label only help to tell ordinary words
+    from misspelled terms. So do all documents (doc_id, text) with their labels
+    (doc_id, toxic), where they are given. Without toxic rows the lexicon is
+    empty and all scores are low.
     """
     rows = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
     n = rows.count()
@@ -193,21 +208,49 @@ def fit(labelled: DataFrame, most_rows: int = 10_000, least_weight: float = 2.5)
     # The lexicon is small by nature: its words lie in one toxic row in hundreds at least.
     found = {r.word: r.weight for r in terms.union(stems).collect()}
     begun = lambda term: any(term[:n] + "*" in found for n in range(4, len(term.removesuffix("*"))))
-    weights = {term: w for term, w in found.items() if not begun(term) or len(term) >= 6 and term[-1] != "*"}
-
-    @F.pandas_udf("boolean")
-    def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher = Matcher(weights)
-        for batch in batches:
-            yield pd.Series([bool((hit := matcher.find(w)) and hit[1]) for w in batch], dtype=bool)
+    weights = {term: w for term, w in found.items() if not begun(term) or term[-1] != "*"}
+    model = ToxicityModel(weights, frozenset())
+    if weights:
+        if documents is None:
+            near = near_words(labelled, "toxic", weights).withColumn("toxic", F.col("key").cast("int"))
+        else:
+            near = near_words(documents, "doc_id", weights).join(known_labels(labels).select(F.col("doc_id").cast("string").alias("key"), "toxic"), "key", "left")
+        model.spelled_right = ordinary_words(near)
 
-    right = frozenset(r.word for r in counts.where("c > 0").where(near("word")).select("word").collect()) if weights else frozenset()
-    model = ToxicityModel(weights, right)
     points = rows.select("toxic", model.evidence_of(F.col("text")).alias("x")).toPandas()
     model.slope, model.bias = logistic(points["x"].to_numpy(float), points["toxic"].to_numpy(float))
     return model
 
 
+def near_words(documents: DataFrame, key: str, weights: dict[str, float]) -> DataFrame:
+    """(key, word, term, edits): each document's words that stand for a term, with one of its columns as a string."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matcher = Matcher(weights)
+        for batch in batches:
+            rows = [(k, word, *hit) for k, text in zip(batch["key"], batch["text"], strict=True)
+                    for word in set(WORD.findall((text or "").lower())) if (hit := matcher.find(word))]
+            yield pd.DataFrame(rows, columns=["key", "word", "term", "edits"])
+
+    return documents.select(F.col(key).cast("string").alias("key"), "text").mapInPandas(find, "key string, word string, term string, edits int")
+
+
+def ordinary_words(near: DataFrame) -> frozenset[str]:
+    """The misspelled terms among these uses (word, term, edits, toxic) that are words of their own.
+
+    Clean documents use such a word, and more than a twentieth as often as toxic
+    ones. Where no label tells, it is one that three documents or more use, and
+    a tenth as many as use the term: each way to misspell a term is much rarer
+    than the term. With digits in it, it is misspelled then.
+    """
+    uses = stored(near.groupBy("word", "term", "edits").agg(
+        F.count("*").alias("n"), F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c")), "near-words")
+    known = uses.where("edits = 0").groupBy("term").agg(F.sum("n").alias("uses"))
+    frequent = (F.col("t") + F.col("c") == 0) & (F.col("n") >= 3) & (F.col("n") * 10 >= F.coalesce("uses", F.lit(0))) & ~F.col("word").rlike("[0-9]")
+    common = F.col("c") > F.col("t") * 0.05
+    return frozenset(r.word for r in uses.where("edits > 0").join(known, "term", "left").where(common | frequent).select("word").collect())
+
+
 def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and bias of a logistic curve through the points, by Newton's method with a weak pull towards (0.5, -3)."""
     prior, w = np.array([0.5, -3.0]), np.array([0.5, -3.0])
@@ -219,7 +262,12 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 0.01), float(w[1])
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic), once for each labelled document."""
+    return labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
 def labelled_documents(documents: DataFrame, labels: DataFrame, folds: Column | None = None) -> DataFrame:
     """(text, toxic) of the documents that have a label, of those folds only for which the condition on doc_id holds."""
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known_labels(labels)
     return documents.select("doc_id", "text").join(known if folds is None else known.where(folds), "doc_id").select("text", "toxic")
