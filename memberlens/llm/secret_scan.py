@@ -25,7 +25,10 @@ KINDS = {
 }
 #: What can follow one another in a secret; any other character ends it.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
-CANDIDATE = r"((?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,})"
+#: Shorter strings are too few pairs to tell random ones by.
+LEAST_RANDOM = 16
+#: Numbers of up to 19 digits are those of cards, accounts and orders; a random key of letters and digits is never all digits.
+CANDIDATE = rf"((?![0-9]{{{LEAST_RANDOM},19}}(?![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{{{LEAST_RANDOM},}})"
 #: So many pairs are added to those seen after each character, spread by the frequencies of all characters.
 WEIGHT = 10
 SPANS = "array<struct<start:int,end:int,kind:string>>"
@@ -103,7 +106,7 @@ def labelled_strings(documents: DataFrame, most_documents: int = 20_000) -> Data
     secret = F.concat(*[F.regexp_extract_all("text", F.lit(p), F.lit(group)) for p, group, _ in KINDS.values()])
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z_-]{8,})(?![A-Za-z0-9=])"), F.lit(1))
     labelled = lambda strings, is_random: F.transform(strings, lambda s: F.struct(s.alias("string"), F.lit(is_random).alias("is_random")))
-    return rows.select(F.explode(F.concat(labelled(F.filter(secret, lambda s: F.length(s) >= 16), True), labelled(words, False))).alias("x")).select("x.*")
+    return rows.select(F.explode(F.concat(labelled(F.filter(secret, lambda s: F.length(s) >= LEAST_RANDOM), True), labelled(words, False))).alias("x")).select("x.*")
 
 
 def find(text: Column, model: PairModel | None = None) -> dict[str, Column]:
@@ -111,7 +114,7 @@ def find(text: Column, model: PairModel | None = None) -> dict[str, Column]:
     text = F.coalesce(text, F.lit(""))
     found = {kind: spans(text, kind, *rule) for kind, rule in KINDS.items()}
     if model:
-        found["random"] = spans(text, "random", CANDIDATE, 1, 20)
+        found["random"] = spans(text, "random", CANDIDATE, 1, LEAST_RANDOM)
     return found
 
 
