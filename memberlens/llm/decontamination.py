@@ -21,6 +21,8 @@ from memberlens.llm.words import PUNCTUATION, run_hashes, word_hashes
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 8, 9), (0, 1, 2, 6, 7, 8))
 #: A leak is a stretch with so many equal words, or of a shorter item that share of its words.
 LEAST_WORDS, LEAST_SHARE = 13, 0.7
+#: Items of fewer words are common phrases too, so only a whole line or text that equals one is a leak.
+FEW_WORDS = 5
 #: What a different word costs against an equal one, when the best stretch is chosen.
 COST = 1.5
 TABLE = 1 << 22
@@ -55,9 +57,15 @@ class SeedIndex:
             first, last = np.searchsorted(hashes, seeds[at]), np.searchsorted(hashes, seeds[at], "right")
             for place, a, b in zip(at[last > first].tolist(), first[last > first].tolist(), last[last > first].tolist(), strict=True):
                 tried.update((int(k), place - int(offset)) for k, offset in places[a:b])
+        lines: set[tuple[int, int]] = set()
+        if any(len(self.items[k][1]) < FEW_WORDS for k, _ in tried):
+            ends = np.cumsum([0, *(len(word_hashes(line, PUNCTUATION)) for line in text.split("\n"))]).tolist()
+            lines = {(0, len(words)), *zip(ends, ends[1:])}
         found: dict[int, tuple[int, int, int]] = {}
         for k, shift in tried:
             item_id, item = self.items[k]
+            if len(item) < FEW_WORDS and (shift, shift + len(item)) not in lines:
+                continue
             low, high = max(shift, 0), min(shift + len(item), len(words))
             equal = words[low:high] == item[low - shift:high - shift]
             sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -COST))])
@@ -72,7 +80,8 @@ class SeedIndex:
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, block_rows: int = 50_000) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, n_equal): a row for each document and benchmark item that it holds.
 
-    Texts are compared as words without punctuation, A-Z as a-z. The benchmark
+    Texts are compared as words without punctuation, A-Z as a-z. An item of
+    fewer than FEW_WORDS words must be a whole line or text. The benchmark
     is sent to the tasks in blocks of block_rows items, so its size is free;
     each block costs a pass over the documents. NULL and empty texts match
     nothing, and rows without an id are compared too.
