@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm import decontamination, pieces, repeats, secret_scan, sharding, shingle_join, token_files, toxicity, warc
+from memberlens.llm import byte_pairs, collocations, decontamination, pieces, repeats, secret_scan, sharding, shingle_join, token_files, toxicity, warc
 from memberlens.llm.scratch import shared_folder
 
 #: Documents with this score or more count as toxic.
@@ -85,3 +85,13 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables: str, shards: int = 8) -> DataFrame:
     """All documents in shards by their doc_id, and where each goes when one shard is added."""
     return sharding.shard_documents(table(spark, tables, "documents"), shards)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of two to four words that belong together most, by language."""
+    return collocations.collocations(table(spark, tables, "documents"))
+
+
+def byte_pair_ids(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document as ids of a byte-level BPE: their number, their digest and that of the text they decode to."""
+    return byte_pairs.encode_documents(table(spark, tables, "documents"), vocabulary or tokenizer_file("byte_bpe_50k.tiktoken"))

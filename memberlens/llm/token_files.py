@@ -152,7 +152,7 @@ class CachedTokenizer:
         if len(self.known) > self.KEPT:
             self.older, self.known = self.known, {}
         new = set(chain.from_iterable(parts)).difference(self.known)
-        again = new.intersection(self.older)
+        again = {p for p in new if p in self.older}
         self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
         new = list(new - again)
         self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
