@@ -142,7 +142,7 @@ def beside_shorter(phrases: DataFrame, from_left: bool) -> DataFrame:
     def frame(rows: list[list]) -> pd.DataFrame:
         return pd.DataFrame({"lang": [x[0] for x in rows], "phrase": [x[2] for x in rows], "n": [x[3] for x in rows],
                              "parts": [x[4] for x in rows], "longer": [x[5] for x in rows]}).astype(
-                                 {"lang": object, "phrase": object, "n": "int64", "longer": "int64"})
+                                 {"lang": object, "phrase": object, "n": "int64", "parts": object, "longer": "int64"})
 
     return (ordered.repartition("lang", F.col("words")[0]).sortWithinPartitions("lang", "words")
             .mapInPandas(merge, "lang string, phrase string, n long, parts array<long>, longer long"))
