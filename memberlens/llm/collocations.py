@@ -1,9 +1,9 @@
 """Phrases whose words belong together, from exact counts of all phrases in a corpus.
 
 A phrase is frequent only if all shorter phrases in it are. So phrases of one word
-are counted first, then those of two words that are both frequent, and so on. Each
-round leaves a bitmap of the frequent phrases' hashes, of a fixed size, which the
-next one uses to pass over most of the text. Phrases that share a bit with a
+are counted first, then those of two words that are both frequent, then longer ones
+made of frequent pairs. Each round leaves a bitmap of the frequent phrases' hashes, of a
+fixed size, which the next one uses to pass over most of the text. Phrases that share a bit with a
 frequent one are merely counted in vain; all counts are exact.
 
 The frequent phrases are then laid out twice: in the order of their first words and
@@ -47,44 +47,49 @@ def slices(texts: list[str], size: int = SLICE) -> Iterator[bytes]:
         at = end
 
 
-def phrase_counts(data: bytes, size: int, prefix: bytes, frequent: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
-    """(phrases, counts) of this many words, if all shorter phrases in them have a bit in the bitmaps for 1, 2, ... words.
+def phrase_counts(data: bytes, sizes: tuple[int, ...], prefix: bytes, frequent: list[np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """(phrases, counts) for each number of words in sizes, if the shorter phrases in them have a bit in the bitmaps for 1, 2, ... words.
 
     Hashes are of the phrase behind a prefix.
     """
     words = data.replace(END, b" . ").split()
-    names = list(dict.fromkeys(words))
-    number = {w: i for i, w in enumerate(names)}
+    number = {w: i for i, w in enumerate(dict.fromkeys(words))}
     ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    places = np.flatnonzero(ids != number.get(END, -1))
-    codes, inverse = ids, ids[places]
-    counts = np.bincount(inverse, minlength=len(names))
-    for n in range(1, size):
-        at = np.fromiter((zlib.crc32(prefix + x) for x in names), np.int64, len(names)) % (8 * len(frequent[n - 1]))
-        passes = (frequent[n - 1][at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+    places = np.flatnonzero(ids != number.pop(END, -1))
+    codes, different = ids, len(number) + 1
+    for n in range(1, sizes[-1] + 1):
+        if n > 1:
+            places = np.flatnonzero(alive[:-1] & alive[1:])
+            codes = codes[places] * different + ids[places + n - 1]
+        else:
+            codes = ids[places]
+        _, inverse, counts = np.unique(codes, return_inverse=True, return_counts=True)
+        first = np.empty(len(counts), np.int64)
+        first[inverse] = places
+        names = [words[i] for i in first.tolist()] if n == 1 else [b" ".join(words[i:i + n]) for i in first.tolist()]
+        if n in sizes:
+            yield names, counts
         alive = np.zeros(len(ids) + 1, bool)
-        alive[places] = passes[inverse]
-        places = np.flatnonzero(alive[:-1] & alive[1:])
-        _, first, inverse, counts = np.unique(
-            codes[places] * len(number) + ids[places + n], return_index=True, return_inverse=True, return_counts=True)
-        names = [b" ".join(words[i:i + n + 1]) for i in places[first].tolist()]
+        if n <= len(frequent):
+            at = np.fromiter((zlib.crc32(prefix + x) for x in names), np.int64, len(names)) % (8 * len(frequent[n - 1]))
+            alive[places] = (frequent[n - 1][at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)[inverse]
+        else:
+            alive[places] = True
         codes = np.zeros(len(ids), np.int64)
         codes[places] = inverse
-    kept = np.flatnonzero(counts)
-    return ([x for x, n in zip(names, counts.tolist()) if n], counts[kept]) if len(kept) < len(names) else (names, counts)
 
 
-def counted(documents: DataFrame, size: int, frequent: list[np.ndarray], slice_bytes: int = SLICE) -> DataFrame:
-    """(lang, phrase, n): phrases of this many words, less those that the bitmaps rule out."""
+def counted(documents: DataFrame, sizes: tuple[int, ...], frequent: list[np.ndarray], slice_bytes: int = SLICE) -> DataFrame:
+    """(lang, phrase, n): phrases of these numbers of words, less those that the bitmaps rule out."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
                 for data in slices(rows["text"].tolist(), slice_bytes):
-                    phrases, counts = phrase_counts(data, size, lang.encode() + b" ", shared.value)
-                    yield pd.DataFrame({"lang": [lang] * len(phrases), "phrase": [x.decode("utf-8", "replace") for x in phrases], "n": counts}).astype(
-                        {"lang": object, "phrase": object})
+                    for phrases, counts in phrase_counts(data, sizes, lang.encode() + b" ", shared.value):
+                        yield pd.DataFrame({"lang": [lang] * len(phrases), "phrase": [x.decode("utf-8", "replace") for x in phrases], "n": counts}).astype(
+                            {"lang": object, "phrase": object})
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
     return rows.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -156,18 +161,14 @@ def collocations(documents: DataFrame, least: int = 30, most: int = 2000, bits:
     that occur fewer than `least` times are left out, and those that mostly, in 80% of
     cases, occur within one longer phrase. Repeated rows count each time, a NULL text has no words, and a NULL lang counts as `und`.
     """
-    rounds, bitmaps, totals = [], [], None
-    for size in range(1, MOST_WORDS + 1):
-        found = counted(documents, size, bitmaps, slice_bytes)
-        if size == 1:
-            found = stored(found, "words")
-            totals = found.groupBy("lang").agg(F.sum("n").alias("total"))
-        rounds.append(stored(found.where(F.col("n") >= least), f"phrases-{size}"))
-        if size < MOST_WORDS:
-            bitmaps.append(bitmap(rounds[-1], bits))
-    phrases = rounds[0]
-    for more in rounds[1:]:
-        phrases = phrases.unionByName(more)
+    words = stored(counted(documents, (1,), [], slice_bytes), "words")
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    phrases = words.where(F.col("n") >= least)
+    bitmaps = [bitmap(phrases, bits)]
+    pairs = stored(counted(documents, (2,), bitmaps, slice_bytes).where(F.col("n") >= least), "pairs")
+    bitmaps.append(bitmap(pairs, bits))
+    longer = stored(counted(documents, tuple(range(3, MOST_WORDS + 1)), bitmaps, slice_bytes).where(F.col("n") >= least), "longer-phrases")
+    phrases = phrases.unionByName(pairs).unionByName(longer)
     starts = beside_shorter(phrases, True).withColumnsRenamed({"parts": "starts", "longer": "after"})
     ends = beside_shorter(phrases, False).select("lang", "phrase", F.col("parts").alias("ends"), F.col("longer").alias("before"))
     exact = lambda name: F.col(name).cast("decimal(20)")
