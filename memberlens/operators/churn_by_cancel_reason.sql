@@ -1,5 +1,5 @@
 -- Terminations per park, termination month and stored cancel reason, with the reason class.
-WITH location_map AS (SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong')), scoped AS (SELECT f.* REPLACE (lm.active_location_key AS location_key) FROM memberships f JOIN location_map lm ON f.location_key = lm.location_key)
+WITH scoped AS (SELECT f.* REPLACE (park.active_location_key AS location_key) FROM memberships f JOIN locations park ON f.location_key = park.location_key AND park.country IN ('US', 'CA', 'Hong Kong'))
 SELECT location_key, last_day(termination_date) AS month_end, cancel_reason,
        CASE WHEN cancel_reason IS NULL THEN 'unclassified' WHEN cancel_reason = 'Upgraded' THEN 'upgrade'
             WHEN cancel_reason IN ('Payment Issue', 'Lapsed') THEN 'involuntary' ELSE 'voluntary' END AS reason_class,

@@ -1,7 +1,7 @@
 -- Membership revenue per park and month split into recurring, new and unlabelled parts.
-WITH location_map AS (SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong')), lines AS (SELECT lm.active_location_key AS location_key, last_day(r.record_date) AS month_end,
+WITH lines AS (SELECT park.active_location_key AS location_key, last_day(r.record_date) AS month_end,
                 r.membership_revenue, tpl.transaction_location
-         FROM revenue r JOIN location_map lm ON r.location_key = lm.location_key
+         FROM revenue r JOIN locations park ON r.location_key = park.location_key AND park.country IN ('US', 'CA', 'Hong Kong')
          LEFT JOIN payment_labels tpl ON tpl.payment_label_key = r.payment_label_key)
 SELECT location_key, month_end,
        CAST(coalesce(SUM(membership_revenue), 0) AS DECIMAL(28, 2)) AS total_revenue,

@@ -1,5 +1,5 @@
 -- Park-months with active or joining tickets but no revenue row, so missing from the report.
-WITH location_map AS (SELECT location_key, active_location_key FROM locations WHERE country IN ('US', 'CA', 'Hong Kong')), scoped AS (SELECT f.* REPLACE (lm.active_location_key AS location_key) FROM memberships f JOIN location_map lm ON f.location_key = lm.location_key), spine AS (SELECT DISTINCT lm.active_location_key AS location_key, last_day(r.record_date) AS month_end FROM revenue r JOIN location_map lm ON r.location_key = lm.location_key WHERE r.record_date IS NOT NULL),
+WITH scoped AS (SELECT f.* REPLACE (park.active_location_key AS location_key) FROM memberships f JOIN locations park ON f.location_key = park.location_key AND park.country IN ('US', 'CA', 'Hong Kong')), spine AS (SELECT DISTINCT park.active_location_key AS location_key, last_day(r.record_date) AS month_end FROM revenue r JOIN locations park ON r.location_key = park.location_key AND park.country IN ('US', 'CA', 'Hong Kong') WHERE r.record_date IS NOT NULL),
 bounds AS (SELECT location_key, min(date_trunc('month', join_date)) AS first_month FROM scoped
            WHERE join_date IS NOT NULL GROUP BY 1),
 months AS (SELECT b.location_key, CAST(last_day(CAST(g.m AS DATE)) AS DATE) AS month_end

@@ -36,7 +36,7 @@ def test_matches_reference_on_odd_tables(spark, name):
     assert diff(_run(spark, name, "odd"), _con("odd"), reference_sql(name, AS_OF)) is None
 
 
-@pytest.mark.parametrize("name", ["active_members", "dues_summary", "reactivations"])
+@pytest.mark.parametrize("name", ["active_members_all_months", "dues_reconciliation", "event_type_monthly_counts"])
 def test_matches_reference_on_smallest_tables(spark, name):
     assert diff(_run(spark, name, "sf0.001"), _con("sf0.001"), reference_sql(name, AS_OF)) is None
 
