@@ -7,6 +7,8 @@ lazy DataFrame. `as_of` defaults to today's date.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -303,3 +305,36 @@ def payment_failure_outcomes(spark: SparkSession, tables_dir: str, as_of=None) -
 
 def churn_risk_scores(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return report(spark, tables_dir, as_of).churn_risk_scores()
+
+
+# ---- people ---------------------------------------------------------------------------------------
+
+def distinct_members_rollup(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Distinct active tickets and customers by region, district and chain at each finished month's end."""
+    return report(spark, tables_dir, as_of).distinct_members_rollup()
+
+
+def survival_curves(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """How long memberships last, with members still active taken into account."""
+    return report(spark, tables_dir, as_of).survival_curves()
+
+
+# ---- the report as loads change it ------------------------------------------------------------------
+
+def snapshot_as_known(spark: SparkSession, tables_dir: str, known_on: date | None = None) -> DataFrame:
+    """The monthly report as it stood at the end of a past day, by default a year ago."""
+    from memberlens.plans.loads import tables_as_known
+
+    known_on = known_on or spark.sql("SELECT cast(current_date() - INTERVAL 1 YEAR AS date)").first()[0]
+    return MembershipReport(tables_as_known(Tables(spark, tables_dir), known_on), as_of=known_on).monthly_snapshot()
+
+
+def snapshot_incremental_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None, as_of=None,
+                                 loaded_since: datetime | None = None) -> DataFrame:
+    """Bring the stored report up to date after a load, by default that of the latest day, and list every changed figure."""
+    from memberlens.plans.loads import latest_load, refresh_after_load
+    from memberlens.plans.store import ReportStore, new_store_root
+
+    tables = Tables(spark, tables_dir)
+    store = ReportStore(spark, store_root or new_store_root(spark, "refreshed-report"))
+    return refresh_after_load(store, tables, loaded_since or latest_load(tables) or datetime(1970, 1, 1), as_of)

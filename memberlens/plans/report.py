@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import month_end_of_index, month_index, rounded_months
-from memberlens.operators import addons, events, intervals, lifecycle, outlook, revenue, surveys
+from memberlens.operators import addons, events, intervals, lifecycle, outlook, people, revenue, surveys
 from memberlens.operators.lifecycle import as_of_column
 from memberlens.operators.locations import location_key_map, remap_to_current_location, revenue_month_labels
 from memberlens.sources import Tables
@@ -472,3 +472,10 @@ class MembershipReport:
 
     def churn_risk_scores(self) -> DataFrame:
         return outlook.churn_risk_scores(self.memberships, self.tables["membership_events"], self.as_of, self.config)
+
+    # ---- people ----------------------------------------------------------------------------
+    def distinct_members_rollup(self) -> DataFrame:
+        return people.distinct_members_rollup(self.memberships, self.closed_months(), self.tables["locations"])
+
+    def survival_curves(self) -> DataFrame:
+        return people.survival_curves(self.memberships, as_of_column(self.as_of), self.config.upgrade_reason)
