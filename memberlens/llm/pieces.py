@@ -18,16 +18,20 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: No piece goes on from another character to a space, so texts are cut before spaces and each part is looked up.
 PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT = 400_000
+#: So many parts, and as many pairs of pieces, are kept by a worker; some 80 MB.
+KEPT = 150_000
 
 
 class PieceCoder:
@@ -47,8 +51,11 @@ class PieceCoder:
                 self.ids[p] = i
         self.byte_of = {i: b for b, i in self.byte.items()}
         self.build()
-        self.beside: dict[tuple[int, int], bool] = {}
+        if merges:
+            self.find_edges()
+        self.beside: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> PieceCoder:
@@ -96,60 +103,101 @@ class PieceCoder:
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
+    def find_edges(self) -> None:
+        """For each piece, the parts at its right and left edge while it is merged, each with the score of the merge that uses it up."""
+        self.right = {i: [(p, -np.inf)] for p, i in self.ids.items()}
+        self.left = dict(self.right)
+        # Runs of spaces may share one score; what they merge to doesn't follow from their edges.
+        shared = Counter(self.score[i] for i in self.ids.values())
+        self.tied = {i for p, i in self.ids.items() if len(p) > 1 and shared[self.score[i]] > 1}
+        before = lambda part, i: len(part) == 1 or self.score[self.ids[part]] > self.score[i]  # single characters are there from the start
+        for piece, i in sorted(self.ids.items(), key=lambda x: -self.score[x[1]]):
+            for at in range(1, len(piece)):
+                a, b = self.ids.get(piece[:at]), self.ids.get(piece[at:])
+                if a is not None and b is not None and before(piece[:at], i) and before(piece[at:], i) and self.stay(a, b, self.score[i]):
+                    self.right[i] = [(piece, -np.inf), (piece[at:], self.score[i]), *self.right[b][1:]]
+                    self.left[i] = [(piece, -np.inf), (piece[:at], self.score[i]), *self.left[a][1:]]
+                    break
+
+    def stay(self, a: int, b: int, above: float = -np.inf) -> bool:
+        """Whether merges with scores above a bound leave these pieces beside each other. Of equal merges the left one comes first."""
+        for x, x_ends in self.right[a]:
+            for y, y_ends in self.left[b]:
+                merged = self.ids.get(x + y)
+                if merged is not None and self.score[merged] > max(x_ends, above) and self.score[merged] >= y_ends:
+                    return False
+        return True
+
     def fits(self, last: int, piece: int) -> bool:
-        """Whether merges leave these two pieces beside each other."""
-        if (last, piece) not in self.beside:
-            if len(self.beside) > 4 * KEPT:
+        pair = last << 32 | piece
+        found = self.beside.get(pair)
+        if found is None:
+            if len(self.beside) > KEPT:
                 self.beside.clear()
-            a, b = self.text[last], self.text[piece]
-            self.beside[last, piece] = self.merged(a + b) == [a, b]
-        return self.beside[last, piece]
+            if last in self.tied or piece in self.tied:
+                a, b = self.text[last], self.text[piece]
+                found = self.merged(a + b) == [a, b]
+            else:
+                found = self.stay(last, piece)
+            self.beside[pair] = found
+        return found
 
-    def segment(self, part: str) -> tuple[int, ...]:
-        """The ids of a part of a text, in one pass."""
+    def segments(self, parts: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """(part, ids as 32-bit integers) for parts of texts, each read once. Neighbours in order share what they begin with."""
         following, fail, out, piece, text = self.next, self.fail, self.out, self.piece, self.text
-        last, score = [-1] * (len(part) + 1), [0.0] * (len(part) + 1)  # the piece that ends at a place, -1 for a character without one
-        node = 0
-        for end, letter in enumerate(part, 1):
-            while node and letter not in following[node]:
-                node = fail[node]
-            node = following[node].get(letter, 0)
-            at = node if piece[node] >= 0 else out[node]
-            best = None
-            while at:
-                i = piece[at]
-                start = end - len(text[i])
-                if self.merges:
-                    if not start or last[start] < 0 or self.fits(last[start], i):
-                        last[end] = i
-                        break
-                elif best is None or score[start] + self.score[i] > best:
-                    best = score[end] = score[start] + self.score[i]
-                    last[end] = i
-                at = out[at]
-            if last[end] < 0:
-                score[end] = score[end - 1] + self.unknown
-        ids, end = [], len(part)
-        while end:
-            if last[end] >= 0:
-                ids.append(last[end])
-                end -= len(text[last[end]])
-            else:
-                ids += [self.byte[b] for b in reversed(part[end - 1].encode("utf-8", "replace"))]
-                end -= 1
-        return tuple(reversed(ids))
-
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids; a space is put before it first, as the library does. An empty text has none."""
-        if not text:
-            return np.zeros(0, np.int32)
-        parts = PART.findall(SPACE + text.replace(" ", SPACE))
-        known = self.known
-        if len(known) > KEPT:
-            known.clear()
-        for part in set(parts).difference(known):
-            known[part] = np.array(self.segment(part), np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
+        # For each place in the part: the piece that ends there, -1 for a character without one; the best score; the automaton's node.
+        last, score, nodes, before = [-1], [0.0], [0], ""
+        for part in sorted(parts):
+            same = 0
+            for x, y in zip(before, part):
+                if x != y:
+                    break
+                same += 1
+            del last[same + 1:], score[same + 1:], nodes[same + 1:]
+            before, node = part, nodes[-1]
+            for end in range(same + 1, len(part) + 1):
+                letter = part[end - 1]
+                while node and letter not in following[node]:
+                    node = fail[node]
+                node = following[node].get(letter, 0)
+                at = node if piece[node] >= 0 else out[node]
+                ends, best = -1, None
+                while at:
+                    i = piece[at]
+                    start = end - len(text[i])
+                    if self.merges:
+                        if not start or last[start] < 0 or self.fits(last[start], i):
+                            ends = i
+                            break
+                    elif best is None or score[start] + self.score[i] > best:
+                        best, ends = score[start] + self.score[i], i
+                    at = out[at]
+                last.append(ends)
+                score.append(score[end - 1] + self.unknown if ends < 0 else best or 0.0)
+                nodes.append(node)
+            ids, end = [], len(part)
+            while end:
+                if last[end] >= 0:
+                    ids.append(last[end])
+                    end -= len(text[last[end]])
+                else:
+                    ids += [self.byte[b] for b in reversed(part[end - 1].encode("utf-8", "replace"))]
+                    end -= 1
+            yield part, np.array(ids[::-1], np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. A space is put before it first, as the library does; an empty text has none.
+
+        Parts not met again while KEPT others were are forgotten.
+        """
+        parts = [PART.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if len(self.known) > KEPT:
+            self.older, self.known = self.known, {}
+        new = set(chain.from_iterable(parts)).difference(self.known)
+        again = {p: self.older[p] for p in new if p in self.older}
+        self.known.update(again)
+        self.known.update(self.segments(new.difference(again)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
@@ -174,12 +222,13 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pa.default_memory_pool().release_unused()  # the worker may have done other work before
         coder = coder_at(model)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at:at + 500]
                 texts = rows["text"].fillna("").tolist()
-                ids = [coder.encode(t) for t in texts]
+                ids = coder.encode(texts)
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "piece_ids": ids, "n_pieces": list(map(len, ids)),
                                     "decodes": [coder.decode(x) == t for x, t in zip(ids, texts, strict=True)]})
 
