@@ -3,7 +3,7 @@
 A word has 64 bits: 4 select how many ids it holds and how wide each is, and
 60 hold the ids. Selector 15 marks an id of more than 60 bits, which lies in a
 list of its own. Ids are packed in blocks of `BLOCK`, whose first words are
-listed, so that all blocks can be packed and any one unpacked by itself.
+listed, so that all blocks can be packed at once and read apart.
 
 A file holds frames one after another, with a zero byte after each. A frame is
 
@@ -155,7 +155,7 @@ class CachedTokenizer:
         again = {p for p in new if p in self.older}
         self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
         new = list(new - again)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
+        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
         look = self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, p)), "<u4") for p in parts]
 
@@ -176,9 +176,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         coder = tokenizer_at(tokenizer)
         docs, ids, held = [], [], 0
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                texts = batch["text"].iloc[at:at + 256].fillna("").tolist()
-                docs += batch["doc_id"].iloc[at:at + 256].tolist()
+            for at in range(0, len(batch), 1024):
+                texts = batch["text"].iloc[at:at + 1024].fillna("").tolist()
+                docs += batch["doc_id"].iloc[at:at + 1024].tolist()
                 new = [np.append(x, np.uint32(end_id)) for x in coder.encode(texts)]
                 ids += new
                 held += sum(map(len, new))
