@@ -2,8 +2,9 @@
 
 Three patterns find secrets that something announces. For the rest, two Markov
 models of character pairs compare each long string: one learned from random
-strings, one from ordinary words. Where the random model is far likelier, the
-string is reported too.
+strings, one from ordinary words and identifiers. Where the random model is far
+likelier, the string is reported too. What is compared is the string's longest stretch of letters
+and digits: paths, dates, UUIDs and names joined by _ or - have only short ones and are never secrets.
 
 Everything runs as Spark SQL functions. A span is (start, end, kind), counted
 in characters, with the end left out.
@@ -69,7 +70,7 @@ class PairModel:
         pairs = F.sequence(F.lit(1), F.greatest(F.size(codes) - 1, F.lit(1)))
         total = F.aggregate(pairs, F.lit(0.0), lambda sum_, i: sum_ + F.coalesce(
             F.get(table, F.get(codes, i - 1) * len(ALPHABET) + F.get(codes, i)), F.lit(0.0)))
-        return (total >= self.least_total) & (total >= self.least_mean * (F.length(string) - 1))
+        return (F.length(string) >= LEAST_RANDOM) & (total >= self.least_total) & (total >= self.least_mean * (F.length(string) - 1))
 
 
 def fit(samples: DataFrame) -> PairModel:
@@ -95,16 +96,16 @@ def fit(samples: DataFrame) -> PairModel:
 
 
 def labelled_strings(documents: DataFrame, most_documents: int = 20_000) -> DataFrame:
-    """(string, is_random) samples from texts: what announced secrets hold, and ordinary words of eight letters or more.
+    """(string, is_random) samples from texts: what announced secrets hold, and ordinary words of eight letters or more, with a number at their end too.
 
     They come from most_documents documents at most, chosen by a hash of the
     text; a bound on what fitting costs, not on what is scanned.
     """
     n = documents.count()
     rows = documents.select("text") if n <= most_documents else documents.select("text").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * most_documents / n))
+        F.shiftrightunsigned(F.xxhash64("text"), 1) < (most_documents << 63) // n)
     secret = F.concat(*[F.regexp_extract_all("text", F.lit(p), F.lit(group)) for p, group, _ in KINDS.values()])
-    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z_-]{8,})(?![A-Za-z0-9=])"), F.lit(1))
+    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z_-]{8,}[0-9]{0,4})(?![A-Za-z0-9=])"), F.lit(1))
     labelled = lambda strings, is_random: F.transform(strings, lambda s: F.struct(s.alias("string"), F.lit(is_random).alias("is_random")))
     return rows.select(F.explode(F.concat(labelled(F.filter(secret, lambda s: F.length(s) >= LEAST_RANDOM), True), labelled(words, False))).alias("x")).select("x.*")
 
@@ -118,6 +119,11 @@ def find(text: Column, model: PairModel | None = None) -> dict[str, Column]:
     return found
 
 
+def longest_part(string: Column) -> Column:
+    """The longest stretch of letters and digits."""
+    return F.array_max(F.transform(F.split(string, "[^A-Za-z0-9]+"), lambda p: F.struct(F.length(p).alias("n"), p.alias("part"))))["part"]
+
+
 def scan(documents: DataFrame, model: PairModel) -> DataFrame:
     """documents with the columns assign, access, hex and random: the spans of each kind.
 
@@ -126,7 +132,7 @@ def scan(documents: DataFrame, model: PairModel) -> DataFrame:
     held = documents.withColumns(find(F.col("text"), model))
     known = F.concat("assign", "access", "hex")
     new = F.filter("random", lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & model.is_random(
-        F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))
+        longest_part(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))))
     return held.withColumn("random", F.when(F.size("random") > 0, new).otherwise(F.col("random")))
 
 

@@ -187,7 +187,7 @@ def fit(labelled: DataFrame, most_rows: int = 10_000, least_weight: float = 2.5,
     rows = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
     n = rows.count()
     if n > most_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * most_rows / n))
+        rows = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 1) < (most_rows << 63) // n)
     totals = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     toxic, clean = totals.toxic, totals.n - totals.toxic
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
