@@ -4,14 +4,15 @@ Each record is a gzip member of its own, and a zero byte, which gzip allows as
 padding, follows it. A record whose payload another page already has is a
 `revisit` that names that page and repeats its digest and length.
 
-The reader checks each record: the member's own CRC, the version line, the
-block's length and the payload's digest. After a failed check it looks for the
+The reader takes archives of WARC 1.0 and 1.1 from any writer. It checks each record:
+the member's own CRC, the version line, the block's length and the digests that it states. After a failed check it looks for the
 next place where a member, or a version line between uncompressed records,
 starts and holds a valid record. What lies between is reported as a gap.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -24,14 +25,17 @@ from pyspark.sql import functions as F
 from memberlens.llm.scratch import read_files, write_frames
 
 VERSION = b"WARC/1.1\r\n"
+VERSIONS = (b"WARC/1.0\r\n", VERSION)
 MEMBER = b"\x1f\x8b\x08"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads of fewer bytes are stored each time: a revisit record would save nothing.
 LEAST_BYTES = 100
 PIECE = 1 << 14
 NAME = re.compile(r"<urn:page:(-?\d+)>")
-RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
-           "refers_to long, payload binary, file string, gap_start long, gap_end long")
+RECORDS = ("record_id string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
+           "refers_to_id string, refers_to long, payload binary, file string, gap_start long, gap_end long")
+#: Archives are closed at this size.
+FILE_BYTES = 1 << 26
 
 
 def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -46,28 +50,62 @@ def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int |
     return VERSION + "\r\n".join(lines).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def headers(lines: bytes) -> dict[str, str]:
+    """Header fields by their names in lower case; a line that starts with a space goes on from the one before."""
+    text = re.sub(r"\r\n[ \t]+", " ", lines.decode("utf-8", "replace"))
+    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in text.split("\r\n")) if colon}
+
+
+def digest_holds(stated: str, data: bytes) -> bool:
+    """Whether data has the stated digest, such as sha1:<base32> or sha256:<hexadecimal>. Unknown kinds can't be judged and pass."""
+    kind, _, value = stated.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(kind, data).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
+def page_of(name: str) -> int | None:
+    found = NAME.fullmatch(name)
+    return int(found[1]) if found else None
+
+
 def parsed(data: bytes, at: int = 0) -> tuple[dict, int] | None:
-    """The record that starts at a byte of data and the byte after it, or None where there is no sound one."""
-    head_end = data.find(b"\r\n\r\n", at) if data.startswith(VERSION, at) else -1
+    """The record that starts at a byte of data and the byte after it, or None where there is no sound one.
+
+    The payload of an HTTP record is what follows its own headers, that of any
+    other record the whole block. A revisit has none; its length is the one
+    that its HTTP headers give. SHA-256 digests are given without their label.
+    """
+    head_end = data.find(b"\r\n\r\n", at) if data.startswith(VERSIONS, at) else -1
     if head_end < 0:
         return None
-    head = dict(x.split(": ", 1) for x in data[at + len(VERSION):head_end].decode("utf-8", "replace").split("\r\n") if ": " in x)
-    name, size = NAME.fullmatch(head.get("WARC-Record-ID", "")), head.get("Content-Length", "")
+    head = headers(data[at + len(VERSION):head_end])
+    name, size = head.get("warc-record-id", ""), head.get("content-length", "")
     if not name or not size.isdecimal():
         return None
     end = head_end + 4 + int(size)
-    block = data[head_end + 4:end]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = re.search(rb"Content-Length: (\d+)$", http)
-    if data[end:end + 4] != b"\r\n\r\n" or not length:
-        return None
-    digest, kind = head.get("WARC-Payload-Digest", "").removeprefix("sha256:"), head.get("WARC-Type")
-    if kind == "response" and (len(payload) != int(length[1]) or hashlib.sha256(payload).hexdigest() != digest):
+    block, payload, http = data[head_end + 4:end], None, {}
+    if data[end:end + 4] != b"\r\n\r\n" or not digest_holds(head.get("warc-block-digest", ""), block):
         return None
-    refers = NAME.fullmatch(head.get("WARC-Refers-To", ""))
-    return {"page_id": int(name[1]), "url": head.get("WARC-Target-URI"), "payload_bytes": int(length[1]), "payload_digest": digest,
-            "record_type": kind, "refers_to": int(refers[1]) if refers else None,
-            "payload": payload if kind == "response" else None}, end + 4
+    if head.get("content-type", "").lower().startswith("application/http"):
+        lines, _, payload = block.partition(b"\r\n\r\n")
+        http = headers(lines)
+    kind, digest = head.get("warc-type", "").lower(), head.get("warc-payload-digest", "")
+    length = http.get("content-length", "")
+    if kind == "revisit":
+        payload = None
+    else:
+        payload = block if payload is None else payload
+        # Writers differ in whether a digest is of the payload as sent in chunks or as put together.
+        if "transfer-encoding" not in http and not digest_holds(digest, payload):
+            return None
+    refers = head.get("warc-refers-to", "")
+    return {"record_id": name.strip("<>"), "page_id": page_of(name), "url": head.get("warc-target-uri", "").strip("<>") if "warc-target-uri" in head else None,
+            "payload_bytes": len(payload) if payload is not None else int(length) if length.isdecimal() else None,
+            "payload_digest": digest.removeprefix("sha256:") or None, "record_type": kind,
+            "refers_to_id": refers.strip("<>") or None, "refers_to": page_of(refers), "payload": payload}, end + 4
 
 
 def at_member(data: bytes, at: int) -> tuple[dict, int] | None:
@@ -87,7 +125,7 @@ def at_member(data: bytes, at: int) -> tuple[dict, int] | None:
 def salvaged(data: bytes) -> Iterator[dict]:
     """Every sound record of a file, and a dict with gap_start and gap_end for each damaged stretch between them."""
     at, lost = 0, None
-    start = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+    start = re.compile(b"|".join(map(re.escape, (MEMBER, *VERSIONS))))
     while at < len(data):
         found = at_member(data, at) if data.startswith(MEMBER, at) else parsed(data, at)
         if not found and lost is None and data[at] == 0:
@@ -120,26 +158,33 @@ def first_with_payload(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> Data
         "refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first"))).drop("first")
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = 10_000) -> None:
+def write_archives(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write a record for each row of pages (page_id, url, html), with a NULL html as an empty payload.
 
     Rows without a page_id are left out, as a record needs a name. Repeated
-    rows are each written.
+    rows are each written. A file is closed once it has file_bytes, so that any
+    one fits a task of the reader.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[bytes] = []
+        size = 0
         for batch in batches:
-            out = []
             for page_id, url, payload, digest, first in batch.itertuples(index=False):
                 deflate = zlib.compressobj(5, zlib.DEFLATED, 31)
                 plain = record(page_id, url or "", payload, digest, None if pd.isna(first) else int(first))
-                out.append(deflate.compress(plain) + deflate.flush())
-            yield pd.DataFrame({"member": out})
+                held += (deflate.compress(plain), deflate.flush(), b"\0")
+                size += sum(map(len, held[-3:]))
+                if size >= file_bytes:
+                    yield pd.DataFrame({"archive": [b"".join(held[:-1])]})
+                    held, size = [], 0
+        if held:
+            yield pd.DataFrame({"archive": [b"".join(held[:-1])]})
 
     payloads = pages.where("page_id IS NOT NULL").select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     members = first_with_payload(payloads).select("page_id", "url", "payload", "digest", "refers_to")
-    write_frames(members.mapInPandas(pack, "member binary"), path, records_per_file)
+    write_frames(members.mapInPandas(pack, "archive binary"), path, 1)
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
