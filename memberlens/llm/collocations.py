@@ -34,7 +34,7 @@ MOST_WORDS = 4
 BITS = 1 << 26
 ROW_BITS = 1 << 15
 #: Bytes of text that are counted at once; a piece is never divided.
-SLICE = 1 << 23
+SLICE = 1 << 21
 
 
 def slices(texts: list[str], size: int = SLICE) -> Iterator[bytes]:
