@@ -19,6 +19,8 @@ from memberlens.llm.words import PUNCTUATION, run_hashes, word_hashes
 
 #: Words of a window that each seed looks at. Any one substitution among twelve words leaves a seed whole, and so do nearly any two.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 8, 9), (0, 1, 2, 6, 7, 8))
+#: The same for items of fewer than SHORT words, in which any one substitution leaves a seed whole.
+SHORT, SHORT_MASKS = 10, ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 #: A leak is a stretch with so many equal words, or of a shorter item that share of its words.
 LEAST_WORDS, LEAST_SHARE = 13, 0.7
 #: Items of fewer words are common phrases too, so only a whole line or text that equals one is a leak.
@@ -35,8 +37,8 @@ class SeedIndex:
         self.items = [(i, w) for i, text in items if len(w := word_hashes(text or "", PUNCTUATION))]
         found: dict[tuple[int, ...], list[np.ndarray]] = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
-            fitting = [m for m in MASKS if m[-1] < len(words)]
-            for mask in fitting if len(words) >= 10 else [tuple(range(min(len(words), 6)))]:
+            masks = MASKS if len(words) >= SHORT else SHORT_MASKS if len(words) >= FEW_WORDS else [tuple(range(len(words)))]
+            for mask in masks:
                 seeds = run_hashes(words, mask)
                 found[mask].append(np.column_stack([seeds, np.full(len(seeds), k, np.uint64), np.arange(len(seeds), dtype=np.uint64)]))
         self.seeds = {}
@@ -68,9 +70,11 @@ class SeedIndex:
                 continue
             low, high = max(shift, 0), min(shift + len(item), len(words))
             equal = words[low:high] == item[low - shift:high - shift]
-            sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -COST))])
-            end = int(np.argmax(sums - np.minimum.accumulate(sums)))
-            start = int(np.argmin(sums[:end + 1]))
+            start, end = 0, len(equal)
+            if len(item) >= SHORT:  # a shorter item is judged as a whole
+                sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -COST))])
+                end = int(np.argmax(sums - np.minimum.accumulate(sums)))
+                start = int(np.argmin(sums[:end + 1]))
             n = int(equal[start:end].sum())
             if n >= min(LEAST_WORDS, LEAST_SHARE * len(item)) and n > found.get(item_id, (0, 0, 0))[2]:
                 found[item_id] = low + start, end - start, n
