@@ -319,6 +319,16 @@ def survival_curves(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     return report(spark, tables_dir, as_of).survival_curves()
 
 
+def member_households(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Customers grouped by who holds and who buys passes, with each household's size and tickets."""
+    return report(spark, tables_dir, as_of).member_households()
+
+
+def dues_by_tenure(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Membership dues by how long the paying member had belonged, with those paid after the end apart."""
+    return report(spark, tables_dir, as_of).dues_by_tenure()
+
+
 # ---- the report as loads change it ------------------------------------------------------------------
 
 def snapshot_as_known(spark: SparkSession, tables_dir: str, known_on: date | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import month_end_of_index, month_index, rounded_months
-from memberlens.operators import addons, events, intervals, lifecycle, outlook, people, revenue, surveys
+from memberlens.operators import addons, events, households, intervals, lifecycle, outlook, people, revenue, surveys, tenure_dues
 from memberlens.operators.lifecycle import as_of_column
 from memberlens.operators.locations import location_key_map, remap_to_current_location, revenue_month_labels
 from memberlens.sources import Tables
@@ -465,6 +465,9 @@ class MembershipReport:
         lines = self.tables["revenue"].select("location_key", "booking_key", "record_date", "membership_revenue")
         return outlook.cohort_lifetime_dues(self.memberships, remap_to_current_location(lines, self.key_map), self.as_of)
 
+    def dues_by_tenure(self) -> DataFrame:
+        return tenure_dues.dues_by_tenure(self.tables["revenue"], self.key_map, self.memberships, as_of_column(self.as_of), self.config)
+
     # ---- members at risk -------------------------------------------------------------------
     def payment_failure_outcomes(self) -> DataFrame:
         t = self.tables
@@ -479,3 +482,6 @@ class MembershipReport:
 
     def survival_curves(self) -> DataFrame:
         return people.survival_curves(self.memberships, as_of_column(self.as_of), self.config.upgrade_reason)
+
+    def member_households(self) -> DataFrame:
+        return households.member_households(self.tables["memberships"], as_of_column(self.as_of))
