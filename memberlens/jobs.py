@@ -307,6 +307,11 @@ def churn_risk_scores(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return report(spark, tables_dir, as_of).churn_risk_scores()
 
 
+def churn_paths(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Frequent sequences of pass events and how often members on each of them leave."""
+    return report(spark, tables_dir).churn_paths(min_share)
+
+
 # ---- people ---------------------------------------------------------------------------------------
 
 def distinct_members_rollup(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import month_end_of_index, month_index, rounded_months
-from memberlens.operators import addons, events, households, intervals, lifecycle, outlook, people, revenue, surveys, tenure_dues
+from memberlens.operators import addons, events, households, intervals, lifecycle, outlook, paths, people, revenue, surveys, tenure_dues
 from memberlens.operators.lifecycle import as_of_column
 from memberlens.operators.locations import location_key_map, remap_to_current_location, revenue_month_labels
 from memberlens.sources import Tables
@@ -476,6 +476,10 @@ class MembershipReport:
     def churn_risk_scores(self) -> DataFrame:
         return outlook.churn_risk_scores(self.memberships, self.tables["membership_events"], self.as_of, self.config)
 
+    def churn_paths(self, min_share: float = 0.01) -> DataFrame:
+        histories = paths.event_histories(self.events, self.tables["event_types"], self.memberships, self.config)
+        return paths.churn_paths(histories, min_share)
+
     # ---- people ----------------------------------------------------------------------------
     def distinct_members_rollup(self) -> DataFrame:
         return people.distinct_members_rollup(self.memberships, self.closed_months(), self.tables["locations"])
