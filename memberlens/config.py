@@ -38,6 +38,8 @@ class ReportConfig:
     satisfaction_prompt_substring: str = "overall satisfaction"
     skipped_answer_code: str = "99"
     satisfaction_scores: tuple[int, ...] = (5, 4, 3, 2, 1)
+    # Product group of memberships (exact match).
+    membership_product_group: str = "Membership"
     # Product group of grip socks (exact match).
     addon_product_group: str = "Socks"
     # Substring (any case) of a payment label that marks recurring billing.

@@ -307,6 +307,16 @@ def churn_risk_scores(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return report(spark, tables_dir, as_of).churn_risk_scores()
 
 
+def park_dues_breaks(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Months in which a park's dues moved to a new level against the rest of the chain."""
+    return report(spark, tables_dir, as_of).park_dues_breaks()
+
+
+def membership_baskets(spark: SparkSession, tables_dir: str, min_support: float = 0.001) -> DataFrame:
+    """Products bought together when a membership is sold, with support and lift."""
+    return report(spark, tables_dir).membership_baskets(min_support)
+
+
 def churn_paths(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Frequent sequences of pass events and how often members on each of them leave."""
     return report(spark, tables_dir).churn_paths(min_share)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import month_end_of_index, month_index, rounded_months
-from memberlens.operators import addons, events, households, intervals, lifecycle, outlook, paths, people, revenue, surveys, tenure_dues
+from memberlens.operators import addons, baskets, breaks, events, households, intervals, lifecycle, outlook, paths, people, revenue, surveys, tenure_dues
 from memberlens.operators.lifecycle import as_of_column
 from memberlens.operators.locations import location_key_map, remap_to_current_location, revenue_month_labels
 from memberlens.sources import Tables
@@ -468,6 +468,14 @@ class MembershipReport:
     def dues_by_tenure(self) -> DataFrame:
         return tenure_dues.dues_by_tenure(self.tables["revenue"], self.key_map, self.memberships, as_of_column(self.as_of), self.config)
 
+    def park_dues_breaks(self) -> DataFrame:
+        return breaks.park_dues_breaks(self.dues_summary().where(F.col("month_end") < as_of_column(self.as_of)))
+
+    def membership_baskets(self, min_support: float = 0.001) -> DataFrame:
+        lines = self.tables["revenue"].select("location_key", "booking_key", "record_date", "product_key", "ticket_quantity")
+        sales = baskets.sale_baskets(remap_to_current_location(lines, self.key_map), self.tables["products"], self.config)
+        return baskets.membership_baskets(sales, min_support)
+
     # ---- members at risk -------------------------------------------------------------------
     def payment_failure_outcomes(self) -> DataFrame:
         t = self.tables
