@@ -25,6 +25,8 @@ class ReportConfig:
     reactivation_label: str = "Reactivated"
     # Event label of a failed payment.
     payment_failure_label: str = "Payment Failed"
+    # Event labels of tickets that are not billed for a while.
+    pausing_labels: tuple[str, ...] = ("Paused", "Frozen")
     # Event labels that are a member's leaving itself, or the end of a ticket by an upgrade.
     leaving_labels: tuple[str, ...] = ("Cancelled", "Terminated", "Upgraded")
     # Substring (any letter case) of product name + parent product name marking a parent add-on.

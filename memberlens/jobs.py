@@ -312,6 +312,16 @@ def park_dues_breaks(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     return report(spark, tables_dir, as_of).park_dues_breaks()
 
 
+def dues_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Membership dues of the next twelve months per park, with districts, regions and the chain as their sums."""
+    return report(spark, tables_dir, as_of).dues_forecast()
+
+
+def billing_gaps(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Memberships in force that no recurring charge reached for longer than a billing cycle."""
+    return report(spark, tables_dir, as_of).billing_gaps()
+
+
 def membership_baskets(spark: SparkSession, tables_dir: str, min_support: float = 0.001) -> DataFrame:
     """Products bought together when a membership is sold, with support and lift."""
     return report(spark, tables_dir).membership_baskets(min_support)
@@ -334,6 +344,11 @@ def survival_curves(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     return report(spark, tables_dir, as_of).survival_curves()
 
 
+def new_member_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New members per park and month, split into first-time, returning, additional and upgraded ones."""
+    return report(spark, tables_dir).new_member_origins()
+
+
 def member_households(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Customers grouped by who holds and who buys passes, with each household's size and tickets."""
     return report(spark, tables_dir, as_of).member_households()

@@ -62,7 +62,7 @@ def snapshot_property_checks(snapshot: DataFrame, config: ReportConfig = DEFAULT
     )
 
 
-def _with_levels(snapshot: DataFrame, locations: DataFrame, chain: bool) -> DataFrame:
+def with_levels(snapshot: DataFrame, locations: DataFrame, chain: bool) -> DataFrame:
     levels = [F.struct(F.lit("region").alias("level"), F.col("region_name").alias("group_name")),
               F.struct(F.lit("district").alias("level"), F.col("district_name").alias("group_name"))]
     if chain:
@@ -81,7 +81,7 @@ def weighted_duration_rollup(snapshot: DataFrame, locations: DataFrame,
     A ratio of sums, not a mean of the parks' means: parks of (100 days, 1
     member) and (900 days, 3 members) give 1000 / 4 / 30.44 = 8.21 months.
     """
-    rows = _with_levels(snapshot, locations, chain=False)
+    rows = with_levels(snapshot, locations, chain=False)
     agg = rows.groupBy("level", "group_name", "month_end").agg(
         F.sum("dur_churn_wtavg_days_sum").cast("long").alias("days_sum"),
         F.sum("dur_churn_wtavg_member_count").cast("long").alias("member_count"),
@@ -106,7 +106,7 @@ ROLLUP_MEASURES = (
 
 def region_monthly_rollup(snapshot: DataFrame, locations: DataFrame) -> DataFrame:
     """Additive report measures summed over parks per region, district and the whole chain."""
-    rows = _with_levels(snapshot, locations, chain=True)
+    rows = with_levels(snapshot, locations, chain=True)
     return rows.groupBy("level", "group_name", "month_end").agg(
         F.count(F.lit(1)).alias("parks"),
         *[F.sum(m).cast("double").alias(m) for m in ROLLUP_MEASURES],
@@ -126,6 +126,6 @@ def like_for_like_dues(dues: DataFrame, locations: DataFrame) -> DataFrame:
     before = now.select("location_key", (F.col("idx") + 12).alias("idx"), *[F.col(n).alias(f"prior_{n}") for n in amounts])
     names = [*amounts, *[f"prior_{n}" for n in amounts]]
     total = lambda prefix: (F.col(f"{prefix}recurring_dues") + F.col(f"{prefix}new_dues")).cast("double")
-    return _with_levels(now.join(before, ["location_key", "idx"]), locations, chain=True).where("group_name IS NOT NULL").groupBy("level", "group_name", "month_end").agg(
+    return with_levels(now.join(before, ["location_key", "idx"]), locations, chain=True).where("group_name IS NOT NULL").groupBy("level", "group_name", "month_end").agg(
         F.count(F.lit(1)).alias("comparable_parks"), *[F.sum(n).cast("decimal(38,2)").alias(n) for n in names],
     ).withColumn("dues_growth", F.when(total("prior_") > 0, F.try_divide(total(""), total("prior_")) - 1))

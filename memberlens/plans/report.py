@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlens.config import DEFAULT_CONFIG, ReportConfig
 from memberlens.functions import month_end_of_index, month_index, rounded_months
-from memberlens.operators import addons, baskets, breaks, events, households, intervals, lifecycle, outlook, paths, people, revenue, surveys, tenure_dues
+from memberlens.operators import addons, baskets, billing, breaks, events, households, intervals, lifecycle, origins, outlook, paths, people, revenue, surveys, tenure_dues
 from memberlens.operators.lifecycle import as_of_column
 from memberlens.operators.locations import location_key_map, remap_to_current_location, revenue_month_labels
 from memberlens.sources import Tables
@@ -461,6 +461,15 @@ class MembershipReport:
         finished = self.dues_summary().where(F.col("month_end") < as_of_column(self.as_of))
         return like_for_like_dues(finished, self.tables["locations"])
 
+    def dues_forecast(self) -> DataFrame:
+        from memberlens.plans.forecast import dues_forecast
+        return dues_forecast(self.dues_summary(), self.tables["locations"], self.as_of)
+
+    def billing_gaps(self) -> DataFrame:
+        t = self.tables
+        return billing.billing_gaps(self.memberships, t["revenue"], self.key_map, t["payment_labels"], self.events, t["event_types"],
+                                    self.as_of, self.config)
+
     def cohort_lifetime_dues(self) -> DataFrame:
         lines = self.tables["revenue"].select("location_key", "booking_key", "record_date", "membership_revenue")
         return outlook.cohort_lifetime_dues(self.memberships, remap_to_current_location(lines, self.key_map), self.as_of)
@@ -495,5 +504,8 @@ class MembershipReport:
     def survival_curves(self) -> DataFrame:
         return people.survival_curves(self.memberships, as_of_column(self.as_of), self.config.upgrade_reason)
 
+    def new_member_origins(self) -> DataFrame:
+        return origins.new_member_origins(self.memberships, self.tables["memberships"], self.config)
+
     def member_households(self) -> DataFrame:
         return households.member_households(self.tables["memberships"], as_of_column(self.as_of))
