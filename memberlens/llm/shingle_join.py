@@ -227,11 +227,14 @@ def linked(documents: DataFrame, summary: DataFrame, size: int, percent: int) ->
     open_ = stored(placed.join(apart, "gram", "left_semi"), "apart")
     a, b = (open_.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "place", "component_id")]) for x in "ab")
     # Positional filter: at the first shingle that two documents share, all others they share are still to come in both.
-    # So a similar pair passes at that shingle, whatever it does at the next ones.
+    # So a similar pair passes at that shingle, whatever it does at the next ones. The shorter document fails it against
+    # any longer one where too few of its shingles are to come. Such rows go before the join, so that the shingles of a
+    # template, which come after a text's own rarer ones, don't pair all its texts.
     most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    pairs = (a.join(b, "gram")
-             .where("component_id_a > component_id_b")
-             .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    shorter = a.where((100 + percent) * (F.col("n_a") - F.col("place_a")) >= 2 * percent * F.col("n_a"))
+    pairs = (shorter.join(b, "gram")
+             .where((F.col("component_id_a") != F.col("component_id_b")) & (F.struct("n_a", "doc_id_a") < F.struct("n_b", "doc_id_b")))
+             .where((F.col("n_a") * 100 >= F.col("n_b") * percent)
                     & (most * 100 >= percent * (F.col("n_a") + F.col("n_b") - most)))
              .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
              .join(tried, ["a", "b"], "left_anti"))
