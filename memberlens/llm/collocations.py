@@ -20,6 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +39,9 @@ ROW_BITS = 1 << 15
 SLICE = 1 << 21
 
 
-def slices(texts: list[str], size: int = SLICE) -> Iterator[bytes]:
-    """All texts as lower-case bytes with an end mark after each piece, cut after marks."""
-    data = END.join([*(t.encode("utf-8", "replace") for t in texts), b""]).translate(TABLE)
+def slices(texts: list[bytes], size: int = SLICE) -> Iterator[bytes]:
+    """All texts in lower case with an end mark after each piece, cut after marks."""
+    data = END.join([*texts, b""]).translate(TABLE)
     at = 0
     while at < len(data):
         end = data.find(END, at + size) + 1 or len(data)
@@ -47,52 +49,53 @@ def slices(texts: list[str], size: int = SLICE) -> Iterator[bytes]:
         at = end
 
 
-def phrase_counts(data: bytes, sizes: tuple[int, ...], prefix: bytes, frequent: list[np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def phrase_counts(data: bytes, sizes: tuple[int, ...], lang: bytes, frequent: list[np.ndarray]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """(phrases, counts) for each number of words in sizes, if the shorter phrases in them have a bit in the bitmaps for 1, 2, ... words.
 
-    Hashes are of the phrase behind a prefix.
+    Hashes are of the phrase behind its language. That of a phrase goes on from that of the phrase without its last word.
     """
-    words = data.replace(END, b" . ").split()
-    number = {w: i for i, w in enumerate(dict.fromkeys(words))}
+    words = (END + data).replace(END, b" . ").split()
+    number = {w: i for i, w in enumerate(dict.fromkeys(words))}  # the end mark comes first, so it is 0
     ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    places = np.flatnonzero(ids != number.pop(END, -1))
-    codes, different = ids, len(number) + 1
+    vocabulary, tails = pa.array(list(number), pa.string()), [b" " + w for w in number]
+    alive = np.append(ids != 0, False)
+    codes, hashes = np.zeros(len(ids), np.int64), np.array([zlib.crc32(lang)])
     for n in range(1, sizes[-1] + 1):
-        if n > 1:
-            places = np.flatnonzero(alive[:-1] & alive[1:])
-            codes = codes[places] * different + ids[places + n - 1]
-        else:
-            codes = ids[places]
-        _, inverse, counts = np.unique(codes, return_inverse=True, return_counts=True)
-        first = np.empty(len(counts), np.int64)
-        first[inverse] = places
-        names = [words[i] for i in first.tolist()] if n == 1 else [b" ".join(words[i:i + n]) for i in first.tolist()]
+        places = np.flatnonzero(alive[:-1] & alive[1:] if n > 1 else alive)
+        group, different = pd.factorize(codes[places] * len(number) + ids[places + n - 1])
+        first = np.empty(len(different), np.int64)
+        first[group] = places
         if n in sizes:
-            yield names, counts
-        alive = np.zeros(len(ids) + 1, bool)
+            parts = [vocabulary.take(pa.array(ids[first + k])) for k in range(n)]
+            yield pc.binary_join_element_wise(*parts, " "), np.bincount(group, minlength=len(first))
+        if n == sizes[-1]:
+            return
         if n <= len(frequent):
-            at = np.fromiter((zlib.crc32(prefix + x) for x in names), np.int64, len(names)) % (8 * len(frequent[n - 1]))
-            alive[places] = (frequent[n - 1][at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)[inverse]
+            last = map(tails.__getitem__, ids[first + n - 1].tolist())
+            hashes = np.fromiter(map(zlib.crc32, last, hashes[codes[first]].tolist()), np.int64, len(first))
+            at = hashes % (8 * len(frequent[n - 1]))
+            kept = (frequent[n - 1][at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)[group]
         else:
-            alive[places] = True
-        codes = np.zeros(len(ids), np.int64)
-        codes[places] = inverse
+            kept = True
+        alive[:] = False
+        alive[places] = kept
+        codes[places] = group
 
 
 def counted(documents: DataFrame, sizes: tuple[int, ...], frequent: list[np.ndarray], slice_bytes: int = SLICE) -> DataFrame:
     """(lang, phrase, n): phrases of these numbers of words, less those that the bitmaps rule out."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, rows in batch.groupby("lang"):
-                for data in slices(rows["text"].tolist(), slice_bytes):
-                    for phrases, counts in phrase_counts(data, sizes, lang.encode() + b" ", shared.value):
-                        yield pd.DataFrame({"lang": [lang] * len(phrases), "phrase": [x.decode("utf-8", "replace") for x in phrases], "n": counts}).astype(
-                            {"lang": object, "phrase": object})
+            for lang in batch["lang"].unique():
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.binary()).to_pylist()
+                for data in slices(texts, slice_bytes):
+                    for phrases, counts in phrase_counts(data, sizes, lang.as_py().encode(), shared.value):
+                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
-    return rows.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def bitmap(phrases: DataFrame, bits: int = BITS) -> np.ndarray:
