@@ -137,7 +137,8 @@ class CachedTokenizer:
 
     PART = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\s.,;:!?)])| ?\S+|\s+(?!\S)|\s+", re.ASCII)
     RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
-    KEPT = 500_000
+    KEPT = 300_000
+    AT_ONCE = 2048  # the tokenizer's results take far more memory than their ids
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -153,9 +154,11 @@ class CachedTokenizer:
             self.older, self.known = self.known, {}
         new = set(chain.from_iterable(parts)).difference(self.known)
         again = {p for p in new if p in self.older}
-        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        self.known.update(zip(again, map(self.older.pop, again), strict=True))
         new = list(new - again)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        for at in range(0, len(new), self.AT_ONCE):
+            some = new[at:at + self.AT_ONCE]
+            self.known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
         look = self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, p)), "<u4") for p in parts]
 
