@@ -21,8 +21,9 @@ import functools
 import os
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress, count, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -124,43 +125,86 @@ def frames(data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
         at = end + 5
 
 
+class Sequences:
+    """Sequences of ids, numbered from 0 in the order in which they came."""
+
+    def __init__(self):
+        self.ends = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def __len__(self) -> int:
+        return len(self.ends) - 1
+
+    def add(self, lengths: np.ndarray, ids: np.ndarray) -> None:
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(lengths))
+        self.ids = np.append(self.ids, ids)
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(lengths, ids) of the sequences with these numbers, one after another."""
+        first, end = self.ends[numbers], self.ends[numbers + 1]
+        lengths = end - first
+        at = np.repeat(end - np.cumsum(lengths), lengths)
+        at += np.arange(len(at))
+        return lengths, self.ids[at]
+
+
 class CachedTokenizer:
     """Ids of whole texts by a byte-level BPE of the tokenizers library.
 
     Such a tokenizer splits a text before each word and encodes each part by
     itself, so parts met before are looked up. It also splits between letters and
-    the punctuation after them. A text with white space outside ASCII is encoded
-    as a whole, since its parts may be split otherwise.
+    what is neither letter nor digit. A text that spells out one of the
+    tokenizer's added tokens is encoded as a whole, since it is cut there first.
 
     Parts not met again while `KEPT` others were are forgotten.
     """
 
-    PART = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\s.,;:!?)])| ?\S+|\s+(?!\S)|\s+", re.ASCII)
-    RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
+    SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    PART = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]++\b| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
     KEPT = 300_000
-    AT_ONCE = 2048  # the tokenizer's results take far more memory than their ids
+    AT_ONCE = 256  # the tokenizer's results take far more memory than their ids; so few stay in the processor's cache
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}  # ids as little-endian unsigned 32-bit integers
-        self.older: dict[str, bytes] = {}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known, self.ids = self.nothing()
+        self.older, self.older_ids = self.nothing()
+
+    @staticmethod
+    def nothing() -> tuple[dict[str, int], Sequences]:
+        """Parts with their numbers, and their ids by number. A part looked up for the first time gets the next number."""
+        return defaultdict(count().__next__), Sequences()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [[t] if self.RARE_SPACE.search(t) else self.PART.findall(t) for t in texts]
         if len(self.known) > self.KEPT:
-            self.older, self.known = self.known, {}
-        new = set(chain.from_iterable(parts)).difference(self.known)
-        again = {p for p in new if p in self.older}
-        self.known.update(zip(again, map(self.older.pop, again), strict=True))
-        new = list(new - again)
-        for at in range(0, len(new), self.AT_ONCE):
-            some = new[at:at + self.AT_ONCE]
-            self.known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
-        look = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(look, p)), "<u4") for p in parts]
+            self.older, self.older_ids = self.known, self.ids
+            self.known, self.ids = self.nothing()
+        # Each text's parts are numbered at once, so that few of them are in memory.
+        number = self.known.__getitem__
+        parts = [np.fromiter(map(number, [t] if any(a in t for a in self.added) else self.PART.findall(t)), np.int64) for t in texts]
+        self.learn()
+        lengths, ids = self.ids.take(np.concatenate([np.zeros(0, np.int64), *parts]))
+        ends = np.append(0, np.cumsum(lengths))[np.cumsum([0, *map(len, parts)])]
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
+
+    def learn(self) -> None:
+        """Add the ids of the parts that have a number but no ids yet."""
+        new = list(islice(reversed(self.known), len(self.known) - len(self.ids)))[::-1]
+        before = np.array([self.older.pop(p, -1) for p in new], np.int64)
+        again = before >= 0
+        unknown = list(compress(new, ~again))
+        lengths, ids = [], [np.zeros(0, "<u4")]
+        for at in range(0, len(unknown), self.AT_ONCE):
+            each = [e.ids for e in self.tokenizer.encode_batch_fast(unknown[at:at + self.AT_ONCE], add_special_tokens=False)]
+            lengths += map(len, each)
+            ids.append(np.fromiter(chain.from_iterable(each), "<u4"))
+        found = Sequences()
+        found.add(np.array(lengths, np.int64), np.concatenate(ids))
+        found.add(*self.older_ids.take(before[again]))
+        self.ids.add(*found.take(np.where(again, len(unknown) + np.cumsum(again), np.cumsum(~again)) - 1))
 
 
 @functools.lru_cache(2)
